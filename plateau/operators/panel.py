@@ -206,14 +206,18 @@ def yearly_panel(events: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
     })
 
 
-def latest_year(cleaned: DataFrame) -> Column:
-    """The latest year in the cleaned entries, as a scalar subquery."""
-    return cleaned.agg(F.max("year")).scalar()
+def latest_year(years: DataFrame) -> Column:
+    """The latest year of a table with a ``year`` column, as a scalar subquery.
+
+    Every cleaned entry yields a panel row of its year, so the panel's latest
+    year is the cleaned entries' latest year.
+    """
+    return years.agg(F.max("year")).scalar()
 
 
-def label_churn(panel: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Drop the censored latest year, whose outcome is not known yet."""
-    return panel.where(F.col("year") < latest_year(cleaned))
+def label_churn(panel: DataFrame, years: DataFrame) -> DataFrame:
+    """Drop the censored latest year of ``years``, whose outcome is not known yet."""
+    return panel.where(F.col("year") < latest_year(years))
 
 
 def weight_class_codes(labelled: DataFrame) -> DataFrame:
@@ -256,7 +260,7 @@ def build_panel(cleaned: DataFrame, history: DataFrame, spec: StudySpec = DEFAUL
     return panel.join(federation_share(events), [ENTITY, "year"], "inner")
 
 
-def labelled_panel(panel: DataFrame, cleaned: DataFrame) -> DataFrame:
+def labelled_panel(panel: DataFrame, years: DataFrame) -> DataFrame:
     """Rows with a known outcome and a weight class code: the model's rows."""
-    coded = weight_class_codes(label_churn(panel, cleaned))
+    coded = weight_class_codes(label_churn(panel, years))
     return coded.where(F.col("weight_class_code").isNotNull())

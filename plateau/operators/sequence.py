@@ -94,3 +94,37 @@ def ordered_scan(events: DataFrame, entity: str, date: str, row_id: str,
         out[f"prior_max_{c}"] = F.greatest(F.col(f"_cm_{c}"), F.col(f"_m_{c}"))
     helper = [c for c in joined.columns if c.startswith("_")]
     return joined.withColumns(out).drop(*helper)
+
+
+def running_totals_before(df: DataFrame, group_cols: Sequence[str], order_col: str,
+                          value_cols: Sequence[str], buckets: int = 64) -> DataFrame:
+    """Add ``before_<v>``: the sum of ``v`` over rows of the same group with a
+    smaller ``order_col`` (numeric, unique within a group).
+
+    Each group's order is cut into about ``buckets`` ranges at approximate
+    quantiles (a table of groups x buckets values). Per-range totals give each
+    range its offset through a window over ranges, and a window within each
+    range adds the local running sum, so no task holds more than one range.
+    Bucket edges are a deterministic function of the value, so a retried task
+    lands every row in the same range.
+    """
+    fractions = [i / buckets for i in range(1, buckets)]
+    edges = df.groupBy(*group_cols).agg(
+        F.percentile_approx(order_col, fractions, 10 * buckets).alias("_edges"))
+    ranged = df.join(edges, list(group_cols), "inner").withColumn(
+        "_range", F.size(F.filter("_edges", lambda e: e <= F.col(order_col)))).drop("_edges")
+    totals = ranged.groupBy(*group_cols, "_range").agg(
+        *[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+    earlier_ranges = (Window.partitionBy(*group_cols).orderBy("_range")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(*group_cols, "_range", *[
+        F.coalesce(F.sum(f"_t_{v}").over(earlier_ranges), F.lit(0)).alias(f"_o_{v}")
+        for v in value_cols])
+    earlier_rows = (Window.partitionBy(*group_cols, "_range").orderBy(order_col)
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    local = ranged.withColumns({
+        f"_w_{v}": F.coalesce(F.sum(v).over(earlier_rows), F.lit(0)) for v in value_cols})
+    joined = local.join(offsets, [*group_cols, "_range"], "inner")
+    return joined.withColumns({
+        f"before_{v}": F.col(f"_o_{v}") + F.col(f"_w_{v}") for v in value_cols
+    }).drop("_range", *[f"_{p}_{v}" for p in ("o", "w") for v in value_cols])

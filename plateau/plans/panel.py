@@ -9,44 +9,57 @@ entry id, and a panel row is a lifter's year with events.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateau.operators import cleaning, panel
 from plateau.plans.cleaning import load_history
-from plateau.session import output_dir
+from plateau.session import output_dir, shared_dir
 from plateau.sources import tables
 from plateau.spec import DEFAULT, StudySpec
 
 
-@dataclass
 class Study:
-    """The tables of one run of the pipeline, all lazily defined."""
-    history: DataFrame
-    cleaned: DataFrame
-    facts: DataFrame
-    events: DataFrame
-    panel: DataFrame
+    """The tables of one run of the pipeline.
+
+    History, cleaned entries and lifter facts are lazy plans. The event table
+    and the panel are each checkpointed into the shared folder the first time
+    they are used: every later query, aggregate and scalar subquery then reads
+    a short plan instead of recomputing cleaning and deduplication.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, spec: StudySpec = DEFAULT):
+        self.spark, self.spec = spark, spec
+        self.history = load_history(spark, source_dir, spec)
+        self.cleaned = cleaning.clean_entries(history=self.history,
+                                              rules=tables.class_rules(spark, source_dir),
+                                              spec=spec)
+        self.facts = panel.lifter_facts(self.history, spec)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        shared_dir(self.spark)
+        return panel.event_features(self.cleaned, self.facts, self.spec).checkpoint()
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        rows = panel.yearly_panel(self.events, self.spec).join(
+            panel.federation_share(self.events), [panel.ENTITY, "year"], "inner")
+        return rows.checkpoint()
 
     @property
     def churn_labels(self) -> DataFrame:
-        return panel.label_churn(self.panel, self.cleaned)
+        return panel.label_churn(self.panel, self.panel)
 
     @property
     def labelled(self) -> DataFrame:
-        return panel.labelled_panel(self.panel, self.cleaned)
+        return panel.labelled_panel(self.panel, self.panel)
 
 
 def study(spark: SparkSession, source_dir: str, spec: StudySpec = DEFAULT) -> Study:
-    history = load_history(spark, source_dir, spec)
-    cleaned = cleaning.clean_entries(history, tables.class_rules(spark, source_dir), spec)
-    facts = panel.lifter_facts(history, spec)
-    events = panel.event_features(cleaned, facts, spec)
-    rows = panel.yearly_panel(events, spec).join(
-        panel.federation_share(events), [panel.ENTITY, "year"], "inner")
-    return Study(history, cleaned, facts, events, rows)
+    return Study(spark, source_dir, spec)
 
 
 def _cleaned_lifters(s: Study) -> DataFrame:
@@ -172,7 +185,7 @@ def run_panel_job(spark: SparkSession, source_dir: str, out_dir: str,
     """Build the labelled 33-column panel and write it partitioned by year."""
     s = study(spark, source_dir, spec)
     path = os.path.join(out_dir, "panel")
-    labelled = panel.labelled_panel(s.panel, s.cleaned)
+    labelled = s.labelled
     (labelled.select(*panel.PANEL_COLUMNS).write.mode("overwrite")
      .partitionBy("year").parquet(path))
     return path
