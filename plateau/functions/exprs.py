@@ -7,9 +7,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed around names and codes: ASCII white space, the
-# information separators and NEL, and every Unicode space or line separator.
-_EDGE_SPACE = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]"
+# White space removed around names and codes: the characters Python's
+# str.isspace accepts, i.e. ASCII white space, the information separators
+# U+001C-U+001F, NEL, and the Unicode space, line and paragraph separators.
+EDGE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A calendar date written year-month-day, month and day with one or two digits.
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
@@ -25,11 +30,11 @@ def _col(c: str | Column) -> Column:
 def normalize_text(c: str | Column) -> Column:
     """Trim outer white space (tabs and Unicode spaces included) and lower-case.
 
-    ``trim`` removes only the ASCII space, so a regular expression is used.
-    Accents and Unicode composition are left as they are.
+    Plain ``trim`` removes only the ASCII space; ``btrim`` with the explicit
+    set strips every white-space character in generated code, without a
+    regular expression. Accents and Unicode composition are left as they are.
     """
-    trimmed = F.regexp_replace(_col(c), f"^{_EDGE_SPACE}+|{_EDGE_SPACE}+$", "")
-    return F.lower(trimmed)
+    return F.lower(F.btrim(_col(c), F.lit(EDGE_SPACE)))
 
 
 def parse_strict_date(c: str | Column) -> Column:
@@ -44,8 +49,7 @@ def parse_strict_date(c: str | Column) -> Column:
 
 def is_numeric_text(c: str | Column) -> Column:
     """Whether text, with outer white space removed, reads as a decimal number."""
-    trimmed = F.regexp_replace(_col(c), f"^{_EDGE_SPACE}+|{_EDGE_SPACE}+$", "")
-    return trimmed.rlike(_NUMBER_TEXT)
+    return F.btrim(_col(c), F.lit(EDGE_SPACE)).rlike(_NUMBER_TEXT)
 
 
 def year_end(year: str | Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plateau.operators import cleaning, panel
 from plateau.plans.cleaning import load_history
-from plateau.session import output_dir, shared_dir
+from plateau.session import output_dir, stage_table
 from plateau.sources import tables
 from plateau.spec import DEFAULT, StudySpec
 
@@ -24,30 +24,40 @@ from plateau.spec import DEFAULT, StudySpec
 class Study:
     """The tables of one run of the pipeline.
 
-    History, cleaned entries and lifter facts are lazy plans. The event table
-    and the panel are each checkpointed into the shared folder the first time
-    they are used: every later query, aggregate and scalar subquery then reads
-    a short plan instead of recomputing cleaning and deduplication.
+    The entry history, the event table and the panel are each written as a
+    table in the shared folder the first time they are used. The history feeds
+    several branches of the event plan (cleaned rows, lifter facts, the
+    attempts mean, the mixed-sex class domain) that column pruning makes
+    unequal, so Spark could not share their shuffles; reading the written
+    table, every branch starts from a plain scan instead of re-running
+    deduplication.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, spec: StudySpec = DEFAULT):
-        self.spark, self.spec = spark, spec
-        self.history = load_history(spark, source_dir, spec)
-        self.cleaned = cleaning.clean_entries(history=self.history,
-                                              rules=tables.class_rules(spark, source_dir),
-                                              spec=spec)
-        self.facts = panel.lifter_facts(self.history, spec)
+        self.spark, self.spec, self.source_dir = spark, spec, source_dir
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return stage_table(load_history(self.spark, self.source_dir, self.spec), "history")
+
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        rules = tables.class_rules(self.spark, self.source_dir)
+        return cleaning.clean_entries(self.history, rules, self.spec)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return panel.lifter_facts(self.history, self.spec)
 
     @cached_property
     def events(self) -> DataFrame:
-        shared_dir(self.spark)
-        return panel.event_features(self.cleaned, self.facts, self.spec).checkpoint()
+        return stage_table(panel.event_features(self.cleaned, self.facts, self.spec), "events")
 
     @cached_property
     def panel(self) -> DataFrame:
         rows = panel.yearly_panel(self.events, self.spec).join(
             panel.federation_share(self.events), [panel.ENTITY, "year"], "inner")
-        return rows.checkpoint()
+        return stage_table(rows, "panel")
 
     @property
     def churn_labels(self) -> DataFrame:

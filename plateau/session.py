@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins at run time
 # (broadcasting small shuffle outputs, splitting skewed partitions) and the
@@ -70,3 +71,16 @@ def output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "plateau-jobs", job, tag)
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage the way a checkpoint does, but the plan runs once
+    and later reads are columnar scans with pruning and pushdown. Each call
+    writes a fresh folder, so concurrent jobs never share one.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "plateau-stages", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
