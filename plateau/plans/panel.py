@@ -33,11 +33,15 @@ class Study:
     deduplication.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, spec: StudySpec = DEFAULT):
+    def __init__(self, spark: SparkSession, source_dir: str, spec: StudySpec = DEFAULT,
+                 history: DataFrame | None = None):
         self.spark, self.spec, self.source_dir = spark, spec, source_dir
+        self._stored_history = history
 
     @cached_property
     def history(self) -> DataFrame:
+        if self._stored_history is not None:
+            return self._stored_history
         return stage_table(load_history(self.spark, self.source_dir, self.spec), "history")
 
     @cached_property
