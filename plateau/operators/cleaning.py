@@ -63,14 +63,13 @@ def history_candidates(raw: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
 def dedup_lowest_id(candidates: DataFrame, key=DEDUP_KEY) -> DataFrame:
     """Keep the lowest ``entry_id`` among rows equal on ``key`` (NULLs equal).
 
-    Written as an aggregate, not a window: the minimum of a struct led by the
-    unique ``entry_id`` is the whole surviving row, and partial aggregation
-    collapses a large group of copies before it is shuffled.
+    The survivors' ids come from a hash aggregate over the key columns alone:
+    partial aggregation collapses a large group of copies before the shuffle,
+    and only narrow rows travel. The full rows then meet those ids in a semi
+    join on the unique ``entry_id``, a key without skew.
     """
-    rest = [c for c in candidates.columns if c not in key]
-    packed = F.min(F.struct(*[F.col(c) for c in ["entry_id"] + [c for c in rest if c != "entry_id"]]))
-    survivors = candidates.groupBy(*key).agg(packed.alias("row"))
-    return survivors.select(*key, "row.*").select(*candidates.columns)
+    survivors = candidates.groupBy(*key).agg(F.min("entry_id").alias("entry_id"))
+    return candidates.join(survivors.select("entry_id"), "entry_id", "left_semi")
 
 
 def entry_history(raw: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
