@@ -100,3 +100,22 @@ def missing_by_label(df: DataFrame, features: Sequence[str], period: str = "year
     return (long.groupBy(period, "feature")
             .agg(pct(0).alias("pct_missing_retained"), pct(1).alias("pct_missing_churned"))
             .withColumn("difference", F.col("pct_missing_churned") - F.col("pct_missing_retained")))
+
+
+def cohort_retention(active: DataFrame, entity: str = "lifter_name") -> DataFrame:
+    """Retention curve per cohort: for lifters whose first active year is
+    ``cohort_year``, the share active again ``years_after`` years later.
+
+    ``active`` has one row per (entity, year) with activity. Each entity's
+    first year comes from an aggregate, so no window sees a whole entity.
+    """
+    first = active.groupBy(entity).agg(F.min("year").alias("cohort_year"))
+    offsets = (active.join(first, entity, "inner")
+               .select("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_after")))
+    counts = offsets.groupBy("cohort_year", "years_after").agg(
+        F.count(F.lit(1)).alias("active"))
+    sizes = counts.where(F.col("years_after") == 0).select(
+        "cohort_year", F.col("active").alias("cohort_size"))
+    return (counts.join(sizes, "cohort_year", "inner")
+            .withColumn("retention", F.col("active") / F.col("cohort_size"))
+            .select("cohort_year", "years_after", "cohort_size", "active", "retention"))

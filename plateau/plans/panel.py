@@ -21,6 +21,16 @@ from plateau.sources import tables
 from plateau.spec import DEFAULT, StudySpec
 
 
+# History columns the panel reads; division, body weight, meet title,
+# equipment and sanction flag are not needed once the history is built.
+PANEL_INPUT_COLUMNS = (
+    "entry_id", "lifter_name", "meet_date", "year", "sex", "age", "federation",
+    "weight_class_kg", "best3_squat_kg", "best3_bench_kg", "best3_deadlift_kg",
+    "event_type", "squat1_kg", "squat2_kg", "squat3_kg", "bench1_kg", "bench2_kg",
+    "bench3_kg", "deadlift1_kg", "deadlift2_kg", "deadlift3_kg", "total_kg", "goodlift",
+)
+
+
 class Study:
     """The tables of one run of the pipeline.
 
@@ -42,7 +52,8 @@ class Study:
     def history(self) -> DataFrame:
         if self._stored_history is not None:
             return self._stored_history
-        return stage_table(load_history(self.spark, self.source_dir, self.spec), "history")
+        history = load_history(self.spark, self.source_dir, self.spec)
+        return stage_table(history.select(*PANEL_INPUT_COLUMNS), "history")
 
     @cached_property
     def cleaned(self) -> DataFrame:

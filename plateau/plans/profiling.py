@@ -143,3 +143,16 @@ def profile_and_impute_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = run_profiling_job(spark, source_dir,
                               output_dir(spark, "profile_and_impute_panel", source_dir))
     return spark.read.parquet(paths["panel_imputed"])
+
+
+def training_churn_rate_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate of training lifter-years per year, the figure that shows the
+    disruption of the pandemic years."""
+    return profiling.rate_by(_training(spark, source_dir), ["year"])
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-competition-year cohort of cleaned lifters still
+    active one, two, ... years later (gap years count as inactive)."""
+    rows = study(spark, source_dir).panel.select("lifter_name", "year")
+    return profiling.cohort_retention(rows)
