@@ -17,7 +17,7 @@ from plateau.operators import selection
 from plateau.operators.panel import PANEL_COLUMNS
 from plateau.plans.panel import study
 from plateau.plans.profiling import imputed_panel
-from plateau.session import output_dir
+from plateau.session import output_dir, path_exists
 from plateau.spec import DEFAULT, StudySpec
 
 # The six features of the final churn model.
@@ -148,7 +148,7 @@ def latest_year_features(spark: SparkSession, source_dir: str,
                          spec: StudySpec = DEFAULT) -> DataFrame:
     """Lifter-years of the latest year (outcome unknown) with the model features."""
     s = study(spark, source_dir, spec)
-    latest = s.cleaned.agg(F.max("year")).scalar()
+    latest = s.panel.agg(F.max("year")).scalar()
     return s.panel.where(F.col("year") == latest).select("lifter_name", "year", *MODEL_FEATURES)
 
 
@@ -160,7 +160,7 @@ def score_latest_year_lifters(spark: SparkSession, source_dir: str) -> DataFrame
     """
     fit_dir = output_dir(spark, "fit_churn_model", source_dir)
     model_path = os.path.join(fit_dir, "model")
-    if not _exists(spark, model_path):
+    if not path_exists(spark, model_path):
         run_fit_job(spark, source_dir, fit_dir)
     model = models.load_model(model_path)
     scores = models.score(model, latest_year_features(spark, source_dir)).select(
@@ -170,11 +170,6 @@ def score_latest_year_lifters(spark: SparkSession, source_dir: str) -> DataFrame
     return spark.read.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
 
 
 def _selection_inputs(spark: SparkSession, source_dir: str, job: str):

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from plateau.operators import audits
 from plateau.operators import model as models
 from plateau.plans.cleaning import _records, run_cleaning_job
-from plateau.plans.modelling import MODEL_FEATURES, _exists
+from plateau.plans.modelling import MODEL_FEATURES
 from plateau.plans.panel import Study
-from plateau.session import output_dir
+from plateau.session import output_dir, path_exists
 from plateau.spec import DEFAULT, StudySpec
 
 
@@ -44,7 +44,7 @@ def run_annual_refresh(spark: SparkSession, source_dir: str, out_dir: str, refit
     labelled = spark.read.parquet(paths["labelled_panel"])
 
     paths["model"] = os.path.join(out_dir, "model")
-    if refit or not _exists(spark, paths["model"]):
+    if refit or not path_exists(spark, paths["model"]):
         models.save_model(models.fit_classifier(labelled, MODEL_FEATURES, params), paths["model"])
     model = models.load_model(paths["model"])
 

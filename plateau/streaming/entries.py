@@ -30,19 +30,15 @@ from pyspark.sql.streaming import StreamingQuery
 from plateau.operators import cleaning
 from plateau.operators.panel import ENTITY
 from plateau.sources.tables import MEET_ENTRIES_SCHEMA, _nan_to_null
+from plateau.session import path_exists
 from plateau.spec import DEDUP_KEY, DEFAULT, HISTORY_COLUMNS, StudySpec
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id``, or None when there are none."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col("batch") < batch_id)
 
