@@ -195,9 +195,9 @@ def select_important_features(spark: SparkSession, source_dir: str) -> DataFrame
 
 def _feature_curve(spark: SparkSession, train: DataFrame, valid: DataFrame,
                    ranked: list[str], chosen: int = 6) -> DataFrame:
+    jobs = [(train, valid, ranked[:k]) for k in range(1, len(ranked) + 1)]
     rows = []
-    for k in range(1, len(ranked) + 1):
-        metrics = selection.fit_and_evaluate(train, valid, ranked[:k])
+    for k, metrics in enumerate(selection.fit_and_evaluate_many(jobs), start=1):
         rows.append((k, ranked[:k], ranked[k - 1], metrics.get("accuracy"),
                      metrics.get("precision"), metrics.get("recall"), metrics.get("f1"),
                      metrics.get("roc_auc"), k == min(chosen, len(ranked))))
@@ -223,11 +223,11 @@ def compare_feature_sets(spark: SparkSession, source_dir: str) -> DataFrame:
         "absolute": absolute_candidates(),
         "percentage": [c for c in all_candidates() if c not in ABSOLUTE_FEATURES],
     }
-    rows = []
-    for name, feats in variants.items():
-        m = selection.fit_and_evaluate(train, valid, feats)
-        rows.append((name, len(feats), m.get("accuracy"), m.get("precision"), m.get("recall"),
-                     m.get("f1"), m.get("roc_auc")))
+    results = selection.fit_and_evaluate_many(
+        [(train, valid, feats) for feats in variants.values()])
+    rows = [(name, len(feats), m.get("accuracy"), m.get("precision"), m.get("recall"),
+             m.get("f1"), m.get("roc_auc"))
+            for (name, feats), m in zip(variants.items(), results)]
     return spark.createDataFrame(rows, "variant string, feature_count int, accuracy double, "
                                        "precision double, recall double, f1 double, roc_auc double")
 
@@ -239,11 +239,11 @@ def compare_training_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     valid = labelled.where(F.col("year") == DEFAULT.validation_year)
     variants = {"all_years": train,
                 "without_2020_2021": train.where(~F.col("year").isin(2020, 2021))}
-    rows = []
-    for name, rows_df in variants.items():
-        m = selection.fit_and_evaluate(rows_df, valid, MODEL_FEATURES)
-        rows.append((name, rows_df.count(), m.get("accuracy"), m.get("precision"),
-                     m.get("recall"), m.get("f1"), m.get("roc_auc")))
+    results = selection.fit_and_evaluate_many(
+        [(rows_df, valid, MODEL_FEATURES) for rows_df in variants.values()])
+    rows = [(name, rows_df.count(), m.get("accuracy"), m.get("precision"), m.get("recall"),
+             m.get("f1"), m.get("roc_auc"))
+            for (name, rows_df), m in zip(variants.items(), results)]
     return spark.createDataFrame(rows, "variant string, train_rows bigint, accuracy double, "
                                        "precision double, recall double, f1 double, roc_auc double")
 
