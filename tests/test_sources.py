@@ -4,7 +4,6 @@ import math
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from plateau.sources import csv, lookups, tables
 from builders import raw_frame, raw_row
