@@ -9,6 +9,7 @@ import os
 
 import duckdb
 import pandas as pd
+import pytest
 
 
 def duckdb_rows(source_dir: str, sql: str) -> pd.DataFrame:
@@ -54,3 +55,11 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None
                 assert math.isclose(va, vb, rel_tol=rel, abs_tol=1e-6), (col, ra, rb)
             else:
                 assert va == vb, (col, ra, rb)
+
+
+def data_root() -> str:
+    """Folder holding the sample tables (sf0.001, sf0.01, odd), from TEST_DATA_DIR."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root

@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from plateau.plans import cleaning, panel
-from conftest import data_root
+from support import data_root
 
 
 def test_cleaning_job_rerun_replaces_tables(spark):

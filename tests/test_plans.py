@@ -4,8 +4,8 @@ import os
 
 from plateau.operators import panel, selection
 from plateau.plans import cleaning
+from support import data_root
 from builders import history_frame, raw_row
-from conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from plateau.functions import parse_strict_date
 from plateau.operators import cleaning, panel
 from plateau.sources import tables
-from conftest import data_root
+from support import data_root
 
 FEATURES = ("time_since_last_pb_year_end", "improvement_gradient_within_year",
             "improvement_gradient_between_years", "number_of_bomb_outs",

@@ -10,8 +10,7 @@ import os
 import pytest
 
 from plateau.plans import cleaning, modelling, orders, panel, profiling, statements
-from support import assert_same_rows, duckdb_rows
-from conftest import data_root
+from support import assert_same_rows, data_root, duckdb_rows
 
 MODULES = (cleaning, panel, profiling, modelling, orders)
 
