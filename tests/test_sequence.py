@@ -24,7 +24,7 @@ def skewed(spark):
         "day", F.to_date("day"))
 
 
-def _reference(df):
+def _plain_window(df):
     w = Window.partitionBy("entity").orderBy("day", "id")
     return df.select(
         "id", F.row_number().over(w).alias("pos"),
@@ -38,7 +38,7 @@ def test_scan_matches_window(skewed, block_rows):
     cols = ["id", "pos", "prev_v", "prev2_v", "prev_day", "prior_max_v"]
     got = ordered_scan(skewed, "entity", "day", "id", lag_cols=("v", "day"), max_cols=("v",),
                        block_rows=block_rows).select(*cols)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, _reference(skewed).collect()))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, _plain_window(skewed).collect()))
 
 
 def test_running_totals_before(spark):
