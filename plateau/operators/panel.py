@@ -264,3 +264,23 @@ def labelled_panel(panel: DataFrame, years: DataFrame) -> DataFrame:
     """Rows with a known outcome and a weight class code: the model's rows."""
     coded = weight_class_codes(label_churn(panel, years))
     return coded.where(F.col("weight_class_code").isNotNull())
+
+
+def personal_best_pace(events: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
+    """For each meet that sets a personal best (``is_pb``), the meets and days
+    since the lifter's previous personal best (NULL for the first).
+
+    Positions and dates only grow along a lifter's order, so the previous
+    personal best's position and date are prior maxima of the flagged values,
+    found with a second pass of the skew-safe scan.
+    """
+    flagged = events.select(
+        ENTITY, "entry_id", "meet_date", "total_kg", "pos", "is_pb",
+        F.when(F.col("is_pb"), F.col("pos")).alias("pb_pos"),
+        F.when(F.col("is_pb"), F.col("meet_date")).alias("pb_date"))
+    scanned = ordered_scan(flagged, ENTITY, "meet_date", "entry_id",
+                           max_cols=("pb_pos", "pb_date"), block_rows=spec.scan_block_rows)
+    return scanned.where(F.col("is_pb")).select(
+        "entry_id", ENTITY, "meet_date", "total_kg",
+        (F.col("pos") - F.col("prior_max_pb_pos")).cast("int").alias("meets_since_previous_pb"),
+        F.datediff("meet_date", "prior_max_pb_date").alias("days_since_previous_pb"))

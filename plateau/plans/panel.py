@@ -220,3 +220,8 @@ def build_churn_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole feature job; returns the labelled panel it wrote."""
     path = run_panel_job(spark, source_dir, output_dir(spark, "build_churn_panel", source_dir))
     return spark.read.parquet(path).select(*panel.PANEL_COLUMNS)
+
+
+def personal_best_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Meets and days between a lifter's successive personal bests."""
+    return panel.personal_best_pace(study(spark, source_dir).events)
