@@ -17,7 +17,8 @@ from plateau.operators import selection
 from plateau.operators.panel import PANEL_COLUMNS
 from plateau.plans.panel import study
 from plateau.plans.profiling import imputed_panel
-from plateau.session import output_dir, path_exists
+from plateau.session import output_dir, path_exists, source_signature
+from plateau.sources import tables
 from plateau.spec import DEFAULT, StudySpec
 
 # The six features of the final churn model.
@@ -121,16 +122,46 @@ def run_fit_job(spark: SparkSession, source_dir: str, out_dir: str,
     return {"labelled_panel": labelled_path, "model": model_path, "holdout_scores": scores_path}
 
 
+def _source_tables(source_dir: str) -> list[str]:
+    return [tables.table_path(source_dir, name) for name in ("meet_entries", "class_rules")]
+
+
+def final_model_outputs(spark: SparkSession, source_dir: str, refit: bool = False) -> dict[str, str]:
+    """Outputs of the final-model fit for ``source_dir``: reused when a previous
+    fit was made from the same, unchanged source files, refitted otherwise.
+
+    The signature of the source files is written last, so an interrupted fit
+    is never mistaken for a finished one.
+    """
+    out = output_dir(spark, "fit_churn_model", source_dir)
+    signature_path = os.path.join(out, "source_signature")
+    current = source_signature(spark, _source_tables(source_dir))
+    paths = {"labelled_panel": os.path.join(out, "labelled_panel"),
+             "model": os.path.join(out, "model"),
+             "holdout_scores": os.path.join(out, "holdout_scores")}
+    if not refit and path_exists(spark, signature_path):
+        stored = spark.read.text(signature_path).first()
+        if stored is not None and stored[0] == current:
+            return paths
+    paths = run_fit_job(spark, source_dir, out)
+    spark.createDataFrame([(current,)], "value string").coalesce(1).write.mode(
+        "overwrite").text(signature_path)
+    return paths
+
+
 def fit_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit the final churn classifier and return its hold-out scores."""
-    paths = run_fit_job(spark, source_dir, output_dir(spark, "fit_churn_model", source_dir))
+    """Fit the final churn classifier, save it, and return its hold-out scores."""
+    paths = final_model_outputs(spark, source_dir, refit=True)
     return spark.read.parquet(paths["holdout_scores"])
 
 
 def holdout_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Final model metrics on the hold-out years beside the majority baseline."""
-    out = output_dir(spark, "holdout_evaluation", source_dir)
-    paths = run_fit_job(spark, source_dir, out)
+    """Final model metrics on the hold-out years beside the majority baseline.
+
+    Uses the fit of :func:`fit_churn_model` when it is current for these
+    source files, and fits it otherwise.
+    """
+    paths = final_model_outputs(spark, source_dir)
     scores = spark.read.parquet(paths["holdout_scores"])
     labelled = spark.read.parquet(paths["labelled_panel"])
     metrics = selection.classification_metrics(scores, "churns", "predicted")
@@ -155,14 +186,10 @@ def latest_year_features(spark: SparkSession, source_dir: str,
 def score_latest_year_lifters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the latest year's lifters with the saved model and write the scores.
 
-    The model saved by the fitting job is loaded; it is fitted once only when
-    no saved model exists yet.
+    The model saved by the fitting job is loaded; it is fitted only when no
+    model current for these source files exists.
     """
-    fit_dir = output_dir(spark, "fit_churn_model", source_dir)
-    model_path = os.path.join(fit_dir, "model")
-    if not path_exists(spark, model_path):
-        run_fit_job(spark, source_dir, fit_dir)
-    model = models.load_model(model_path)
+    model = models.load_model(final_model_outputs(spark, source_dir)["model"])
     scores = models.score(model, latest_year_features(spark, source_dir)).select(
         "lifter_name", "year", "churn_probability", "predicted")
     path = os.path.join(output_dir(spark, "score_latest_year_lifters", source_dir), "scores")
@@ -170,8 +197,6 @@ def score_latest_year_lifters(spark: SparkSession, source_dir: str) -> DataFrame
     return spark.read.parquet(path)
 
 
-
-
 def _selection_inputs(spark: SparkSession, source_dir: str, job: str):
     labelled = stored_labelled_panel(spark, source_dir, job)
     panel = imputed_panel(labelled)

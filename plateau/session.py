@@ -92,3 +92,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def source_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A fingerprint of the files under ``paths`` (names, sizes, modification
+    times), used to tell whether a job's stored output is still current."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(conf)
+        if not fs.exists(hadoop_path):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(hadoop_path, True)
+        while files.hasNext():
+            status = files.next()
+            parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
