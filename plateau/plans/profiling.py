@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateau.operators import impute, profiling
@@ -156,3 +156,11 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     active one, two, ... years later (gap years count as inactive)."""
     rows = study(spark, source_dir).panel.select("lifter_name", "year")
     return profiling.cohort_retention(rows)
+
+
+def churn_rate_by_federation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate of labelled lifter-years per year and primary federation,
+    with each federation's share of the year's lifters."""
+    labelled = study(spark, source_dir).labelled
+    return profiling.rate_by(labelled, ["year", "primary_federation"]).withColumn(
+        "share_of_year", F.col("rows") / F.sum("rows").over(Window.partitionBy("year")))
