@@ -224,8 +224,10 @@ def weight_class_codes(labelled: DataFrame) -> DataFrame:
     """Add ``class_value`` and ``weight_class_code`` = (dense rank - 1) /
     (distinct values - 1) of the class within its sex and year.
 
-    Ranks are computed on the distinct (sex, year, class) values, a table of a
-    few hundred rows, and joined back; a single-class group gives NULL.
+    Ranks are computed on the distinct (sex, year, class) values and joined
+    back; a single-class group gives NULL. Cleaned classes are those of the
+    class rules (or used by such rows), so that table has at most sexes x
+    years x rule classes rows and is broadcast.
     """
     valued = labelled.withColumn("class_value", class_to_number("weight_class_kg"))
     distinct = valued.select("sex", "year", "class_value").distinct()
@@ -234,7 +236,7 @@ def weight_class_codes(labelled: DataFrame) -> DataFrame:
         "weight_class_code",
         safe_divide(F.dense_rank().over(group.orderBy("class_value")) - 1,
                     F.count(F.lit(1)).over(group) - 1))
-    return valued.join(codes, ["sex", "year", "class_value"], "left")
+    return valued.join(F.broadcast(codes), ["sex", "year", "class_value"], "left")
 
 
 PANEL_COLUMNS = (

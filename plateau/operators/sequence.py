@@ -97,7 +97,8 @@ def ordered_scan(events: DataFrame, entity: str, date: str, row_id: str,
 
 
 def running_totals_before(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                          value_cols: Sequence[str], buckets: int = 64) -> DataFrame:
+                          value_cols: Sequence[str], buckets: int = 64,
+                          few_groups: bool = True) -> DataFrame:
     """Add ``before_<v>``: the sum of ``v`` over rows of the same group with a
     smaller ``order_col`` (numeric, unique within a group).
 
@@ -107,11 +108,17 @@ def running_totals_before(df: DataFrame, group_cols: Sequence[str], order_col: s
     range adds the local running sum, so no task holds more than one range.
     Bucket edges are a deterministic function of the value, so a retried task
     lands every row in the same range.
+
+    With ``few_groups`` (the caller knows the groups are a handful, such as
+    features or feature-repeat pairs) the edge and offset tables, of groups x
+    buckets rows, are broadcast; a shuffle join on a few keys would put each
+    group in one task.
     """
     fractions = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*group_cols).agg(
         F.percentile_approx(order_col, fractions, 10 * buckets).alias("_edges"))
-    ranged = df.join(edges, list(group_cols), "inner").withColumn(
+    small = F.broadcast if few_groups else (lambda t: t)
+    ranged = df.join(small(edges), list(group_cols), "inner").withColumn(
         "_range", F.size(F.filter("_edges", lambda e: e <= F.col(order_col)))).drop("_edges")
     totals = ranged.groupBy(*group_cols, "_range").agg(
         *[F.sum(v).alias(f"_t_{v}") for v in value_cols])
@@ -124,7 +131,7 @@ def running_totals_before(df: DataFrame, group_cols: Sequence[str], order_col: s
                     .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumns({
         f"_w_{v}": F.coalesce(F.sum(v).over(earlier_rows), F.lit(0)) for v in value_cols})
-    joined = local.join(offsets, [*group_cols, "_range"], "inner")
+    joined = local.join(small(offsets), [*group_cols, "_range"], "inner")
     return joined.withColumns({
         f"before_{v}": F.col(f"_o_{v}") + F.col(f"_w_{v}") for v in value_cols
     }).drop("_range", *[f"_{p}_{v}" for p in ("o", "w") for v in value_cols])
