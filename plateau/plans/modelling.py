@@ -126,29 +126,37 @@ def _source_tables(source_dir: str) -> list[str]:
     return [tables.table_path(source_dir, name) for name in ("meet_entries", "class_rules")]
 
 
-def final_model_outputs(spark: SparkSession, source_dir: str, refit: bool = False) -> dict[str, str]:
-    """Outputs of the final-model fit for ``source_dir``: reused when a previous
-    fit was made from the same, unchanged source files, refitted otherwise.
-
-    The signature of the source files is written last, so an interrupted fit
-    is never mistaken for a finished one.
-    """
-    out = output_dir(spark, "fit_churn_model", source_dir)
+def _current_outputs(spark: SparkSession, source_dir: str, job: str, run, rerun: bool,
+                     names: tuple[str, ...]) -> dict[str, str]:
+    """Outputs of ``job`` for ``source_dir``, rebuilt by ``run(out_dir)`` unless a
+    previous run used the same, unchanged source files. The signature is set
+    to pending before a run and to the source signature after it, so an
+    interrupted run is never taken for a finished one."""
+    out = output_dir(spark, job, source_dir)
     signature_path = os.path.join(out, "source_signature")
     current = source_signature(spark, _source_tables(source_dir))
-    paths = {"labelled_panel": os.path.join(out, "labelled_panel"),
-             "model": os.path.join(out, "model"),
-             "holdout_scores": os.path.join(out, "holdout_scores")}
-    if not refit and path_exists(spark, signature_path):
+    if not rerun and path_exists(spark, signature_path):
         stored = spark.read.text(signature_path).first()
         if stored is not None and stored[0] == current:
-            return paths
-    paths = run_fit_job(spark, source_dir, out)
-    spark.createDataFrame([(current,)], "value string").coalesce(1).write.mode(
-        "overwrite").text(signature_path)
+            return {name: os.path.join(out, name) for name in names}
+    def mark(value: str) -> None:
+        spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode(
+            "overwrite").text(signature_path)
+
+    mark("pending")
+    paths = run(out)
+    mark(current)
     return paths
 
 
+def final_model_outputs(spark: SparkSession, source_dir: str, refit: bool = False) -> dict[str, str]:
+    """Outputs of the final-model fit for ``source_dir``: reused when a previous
+    fit was made from the same, unchanged source files, refitted otherwise."""
+    return _current_outputs(spark, source_dir, "fit_churn_model",
+                            lambda out: run_fit_job(spark, source_dir, out), refit,
+                            ("labelled_panel", "model", "holdout_scores"))
+
+
 def fit_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the final churn classifier, save it, and return its hold-out scores."""
     paths = final_model_outputs(spark, source_dir, refit=True)
@@ -205,12 +213,17 @@ def _selection_inputs(spark: SparkSession, source_dir: str, job: str):
     return labelled, train, valid
 
 
+def selection_outputs(spark: SparkSession, source_dir: str, rerun: bool = False) -> dict[str, str]:
+    """Tables of the feature-selection job for ``source_dir`` (importance,
+    feature curve, selected features), reused while the source is unchanged."""
+    return _current_outputs(spark, source_dir, "feature_selection_job",
+                            lambda out: run_selection_job(spark, source_dir, out), rerun,
+                            ("importance", "feature_curve", "selected"))
+
+
 def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fall in validation accuracy when each candidate feature is shuffled."""
-    _, train, valid = _selection_inputs(spark, source_dir, "permutation_importance")
-    features = absolute_candidates()
-    model = models.fit_classifier(train, features)
-    return selection.permutation_importance(model, valid, features)
+    return spark.read.parquet(selection_outputs(spark, source_dir)["importance"])
 
 
 def select_important_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,11 +246,7 @@ def _feature_curve(spark: SparkSession, train: DataFrame, valid: DataFrame,
 
 def incremental_feature_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validation metrics refitting on the top 1, 2, ... ranked features."""
-    _, train, valid = _selection_inputs(spark, source_dir, "incremental_feature_curve")
-    model = models.fit_classifier(train, absolute_candidates())
-    importance = selection.permutation_importance(model, valid, absolute_candidates())
-    ranked = [r["feature"] for r in selection.rank_important(importance).orderBy("rank").collect()]
-    return _feature_curve(spark, train, valid, ranked)
+    return spark.read.parquet(selection_outputs(spark, source_dir)["feature_curve"])
 
 
 def compare_feature_sets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,6 +305,5 @@ def run_selection_job(spark: SparkSession, source_dir: str, out_dir: str,
 
 def feature_selection_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole selection job; returns the feature-count curve with the chosen row."""
-    paths = run_selection_job(spark, source_dir,
-                              output_dir(spark, "feature_selection_job", source_dir))
+    paths = selection_outputs(spark, source_dir, rerun=True)
     return spark.read.parquet(paths["feature_curve"])
