@@ -98,7 +98,7 @@ def ordered_scan(events: DataFrame, entity: str, date: str, row_id: str,
 
 def running_totals_before(df: DataFrame, group_cols: Sequence[str], order_col: str,
                           value_cols: Sequence[str], buckets: int = 64,
-                          few_groups: bool = True) -> DataFrame:
+                          few_groups: bool = False) -> DataFrame:
     """Add ``before_<v>``: the sum of ``v`` over rows of the same group with a
     smaller ``order_col`` (numeric, unique within a group).
 
