@@ -164,3 +164,10 @@ def churn_rate_by_federation(spark: SparkSession, source_dir: str) -> DataFrame:
     labelled = study(spark, source_dir).labelled
     return profiling.rate_by(labelled, ["year", "primary_federation"]).withColumn(
         "share_of_year", F.col("rows") / F.sum("rows").over(Window.partitionBy("year")))
+
+
+def churn_rate_by_bomb_out(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate of training lifter-years with and without a bomb-out in the
+    year, the question behind the failure features."""
+    train = _training(spark, source_dir).withColumn("bombed_out", F.col("bombs") > 0)
+    return profiling.rate_by(train, ["bombed_out"])
