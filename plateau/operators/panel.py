@@ -136,21 +136,24 @@ def federation_share(events: DataFrame) -> DataFrame:
 def yearly_panel(events: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
     """One row per lifter and year with events, with every panel feature."""
     total, t, pos = F.col("total_kg"), F.col("t"), F.col("pos")
-    last = F.struct(
-        "sex", "weight_class_kg", "age", "goodlift", "first_date", "seed_total",
-        "seed_date", F.col("attempts_made").alias("last_meet_attempts_made"),
-        F.col("gradient").alias("improvement_gradient_two_meets"),
-        F.col("pct_gradient").alias("percentage_improvement_gradient_two_meets"),
-        F.col("acceleration").alias("improvement_acceleration"),
-        F.col("pct_acceleration").alias("improvement_acceleration_for_percentage"))
+    # Attributes of the year's last meet with fixed-width values: max_by on the
+    # position keeps them in a hash aggregate.
+    last_numeric = {
+        "age": "age", "goodlift": "goodlift", "first_date": "first_date",
+        "seed_total": "seed_total", "seed_date": "seed_date",
+        "last_meet_attempts_made": "attempts_made",
+        "improvement_gradient_two_meets": "gradient",
+        "percentage_improvement_gradient_two_meets": "pct_gradient",
+        "improvement_acceleration": "acceleration",
+        "improvement_acceleration_for_percentage": "pct_acceleration",
+    }
     has_total = F.when(total.isNotNull(), pos)
-    yearly = events.groupBy(ENTITY, "year").agg(
+    numeric = events.groupBy(ENTITY, "year").agg(
         F.count(F.lit(1)).cast("int").alias("number_of_meets"),
         F.min(t).alias("t_first"), F.max(t).alias("t_last"),
         F.min_by(total, has_total).alias("v_first"),
         F.max_by(total, has_total).alias("v_last"),
         F.max(total).alias("best_total_year"),
-        F.min_by(t, F.when(total.isNotNull(), F.struct(-total, pos))).alias("t_best"),
         F.max("goodlift").alias("best_goodlift_of_year"),
         F.avg("attempts_made").alias("average_attempts_made"),
         F.max("attempts_made").alias("most_attempts_made"),
@@ -159,8 +162,16 @@ def yearly_panel(events: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
         F.max(F.when(F.col("bomb"), pos)).alias("last_bomb_pos"),
         F.max(pos).alias("events_so_far"),
         F.max(F.when(F.col("is_record"), t)).alias("last_record_t"),
-        F.max_by(last, pos).alias("last"))
-    yearly = yearly.select("*", "last.*").drop("last")
+        *[F.max_by(source, pos).alias(name) for name, source in last_numeric.items()])
+    # Text attributes of the last meet and the tenure of the first meet
+    # reaching the year's best need struct values or orderings, which only a
+    # sort-based aggregate handles; it reads five narrow columns.
+    text = events.groupBy(ENTITY, "year").agg(
+        F.max_by(F.struct("sex", "weight_class_kg"), pos).alias("last_text"),
+        F.min_by(t, F.when(total.isNotNull(), F.struct(-total, pos))).alias("t_best"))
+    yearly = numeric.join(
+        text.select(ENTITY, "year", "t_best", "last_text.sex", "last_text.weight_class_kg"),
+        [ENTITY, "year"], "inner")
 
     upto = Window.partitionBy(ENTITY).orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     prev = Window.partitionBy(ENTITY).orderBy("year")
