@@ -15,4 +15,6 @@ Layout:
 * ``streaming`` -- incremental versions of the cleaning and churn jobs
 """
 
+__version__ = "0.1.0"
+
 __all__ = ["spec"]

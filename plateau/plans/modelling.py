@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import plateau
 from plateau.operators import model as models
 from plateau.operators import selection
 from plateau.operators.panel import PANEL_COLUMNS
@@ -127,14 +128,16 @@ def _source_tables(source_dir: str) -> list[str]:
 
 
 def _current_outputs(spark: SparkSession, source_dir: str, job: str, run, rerun: bool,
-                     names: tuple[str, ...]) -> dict[str, str]:
+                     names: tuple[str, ...], settings: str = "") -> dict[str, str]:
     """Outputs of ``job`` for ``source_dir``, rebuilt by ``run(out_dir)`` unless a
     previous run used the same, unchanged source files. The signature is set
     to pending before a run and to the source signature after it, so an
-    interrupted run is never taken for a finished one."""
+    interrupted run is never taken for a finished one. The signature also
+    covers the library version and the job's settings."""
     out = output_dir(spark, job, source_dir)
     signature_path = os.path.join(out, "source_signature")
-    current = source_signature(spark, _source_tables(source_dir))
+    current = ":".join([source_signature(spark, _source_tables(source_dir)), job,
+                        plateau.__version__, settings])
     if not rerun and path_exists(spark, signature_path):
         stored = spark.read.text(signature_path).first()
         if stored is not None and stored[0] == current:
@@ -154,7 +157,8 @@ def final_model_outputs(spark: SparkSession, source_dir: str, refit: bool = Fals
     fit was made from the same, unchanged source files, refitted otherwise."""
     return _current_outputs(spark, source_dir, "fit_churn_model",
                             lambda out: run_fit_job(spark, source_dir, out), refit,
-                            ("labelled_panel", "model", "holdout_scores"))
+                            ("labelled_panel", "model", "holdout_scores"),
+                            repr((models.FINAL_PARAMS, MODEL_FEATURES)))
 
 
 def fit_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -218,7 +222,8 @@ def selection_outputs(spark: SparkSession, source_dir: str, rerun: bool = False)
     feature curve, selected features), reused while the source is unchanged."""
     return _current_outputs(spark, source_dir, "feature_selection_job",
                             lambda out: run_selection_job(spark, source_dir, out), rerun,
-                            ("importance", "feature_curve", "selected"))
+                            ("importance", "feature_curve", "selected"),
+                            repr((models.BoostingParams(), absolute_candidates())))
 
 
 def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
