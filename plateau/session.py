@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import posixpath
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,12 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+OUTPUT_DIR_SETTING = "spark.plateau.outputDir"
+
+# Staged tables of this process that are still on disk, by the identity of the
+# DataFrame that reads them.
+_STAGED: dict[int, tuple[weakref.ref, str]] = {}
+
 
 def build_session(master: str | None = None, app: str = "plateau",
                   shuffle_partitions: int | None = None,
@@ -37,40 +44,43 @@ def build_session(master: str | None = None, app: str = "plateau",
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path with the file system that holds it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
+    """The shared folder for intermediate tables: the cluster's ``spark.checkpoint.dir``.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session,
-    where this machine is the whole cluster, may get a fresh folder when the
-    setting is missing.
+    Only a local-mode session, where this machine is the whole cluster, may
+    get a fresh temporary folder when the setting is missing.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
-        return configured.removeprefix("file:")
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder the "
-            "whole cluster can read and write")
-    folder = tempfile.mkdtemp(prefix="plateau-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs need a shared folder the "
+                "whole cluster can read and write")
+        configured = tempfile.mkdtemp(prefix="plateau-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured
 
 
 def output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """A stable folder for one job's tables over one source folder.
+    """A stable folder for one job's tables and models over one source folder.
 
-    Reruns over the same source land in the same folder and overwrite it.
+    It lies under ``spark.plateau.outputDir``, or under the SQL warehouse when
+    that is not set, so that later sessions find what earlier ones wrote;
+    reruns over the same source overwrite it.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "plateau-jobs", job, tag)
+    root = (spark.conf.get(OUTPUT_DIR_SETTING, None)
+            or posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "plateau-jobs"))
+    path, fs = _hadoop_path(spark, source_dir)
+    tag = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:12]
+    return posixpath.join(root, job, tag)
 
 
 def stage_table(df: DataFrame, label: str) -> DataFrame:
@@ -78,31 +88,40 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage the way a checkpoint does, but the plan runs once
     and later reads are columnar scans with pruning and pushdown. Each call
-    writes a fresh folder, so concurrent jobs never share one.
+    writes a fresh folder, so concurrent jobs never share one. The folder goes
+    when the session's file systems close, or earlier with :func:`drop_staged`.
     """
     spark = df.sparkSession
-    path = os.path.join(shared_dir(spark), "plateau-stages", f"{label}-{uuid.uuid4().hex}")
+    path = posixpath.join(shared_dir(spark), "plateau-stages", f"{label}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    hadoop_path, fs = _hadoop_path(spark, path)
+    fs.deleteOnExit(hadoop_path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    _STAGED[id(staged)] = (weakref.ref(staged), path)
+    return staged
+
+
+def drop_staged(*tables: DataFrame) -> None:
+    """Delete the files of tables made by :func:`stage_table` that no later step reads."""
+    for table in tables:
+        made, path = _STAGED.pop(id(table), (None, None))
+        if made is not None and made() is table:
+            hadoop_path, fs = _hadoop_path(table.sparkSession, path)
+            fs.delete(hadoop_path, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system Spark uses for it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _hadoop_path(spark, path)
     return fs.exists(hadoop_path)
 
 
 def source_signature(spark: SparkSession, paths: list[str]) -> str:
     """A fingerprint of the files under ``paths`` (names, sizes, modification
     times), used to tell whether a job's stored output is still current."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for path in paths:
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(conf)
+        hadoop_path, fs = _hadoop_path(spark, path)
         if not fs.exists(hadoop_path):
             parts.append(f"{path}:missing")
             continue
