@@ -58,6 +58,10 @@ class ByteBpe:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._encoding.encode_ordinary(text), dtype=np.uint32)
 
+    def count(self, text: str) -> int:
+        """How many tokens a text has."""
+        return len(self._encoding.encode_ordinary(text))
+
     def _ends(self, text: str, start: int, end: int) -> np.ndarray:
         return np.fromiter((m.end() for m in self._pieces.finditer(text, start, end)), np.int64)
 
@@ -104,7 +108,8 @@ class ByteBpe:
 
 
 @cache
-def _codec(ranks_file: bytes) -> ByteBpe:
+def codec(ranks_file: bytes) -> ByteBpe:
+    """The encoder of a rank file's content, kept by each worker for later batches."""
     return ByteBpe(read_ranks(iter(ranks_file.splitlines())))
 
 
@@ -122,9 +127,9 @@ def encoded_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     ranks = documents.sparkSession.sparkContext.broadcast(rank_file(documents.sparkSession, ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        bpe = codec(ranks.value)
         for batch in batches:
-            ids = [codec.encode(text or "") for text in batch["text"].to_pylist()]
+            ids = [bpe.encode(text or "") for text in batch["text"].to_pylist()]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = np.concatenate(ids).view(np.int32) if ids else np.empty(0, np.int32)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(ends, flat)], ["doc_id", "ids"])
@@ -140,7 +145,7 @@ def round_trips(encoded: DataFrame, ranks_path: str) -> DataFrame:
     ranks = encoded.sparkSession.sparkContext.broadcast(rank_file(encoded.sparkSession, ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
+        bpe = codec(ranks.value)
         for batch in batches:
             lists = batch["ids"]
             ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
@@ -148,7 +153,7 @@ def round_trips(encoded: DataFrame, ranks_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(i) for i in ids], pa.int64()),
                  pa.array([sha256(i.tobytes()).hexdigest() for i in ids]),
-                 pa.array([sha256(codec.decode(i)).hexdigest() for i in ids])],
+                 pa.array([sha256(bpe.decode(i)).hexdigest() for i in ids])],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return encoded.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
