@@ -283,3 +283,9 @@ def similar_documents(documents: DataFrame, width: int = 5, similarity: Similari
 def near_copies_by_trigrams(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 90% alike."""
     return similar_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), width=3, similarity=(90, 100))
+
+
+def one_per_group(documents: DataFrame, width: int = 5, similarity: Similarity = (80, 100)) -> DataFrame:
+    """The rows of ``documents`` that come first in their group of similar documents."""
+    first = similar_documents(documents, width, similarity).where("doc_id = component_id").select("doc_id").distinct()
+    return documents.join(first, "doc_id", "left_semi").select(*documents.columns)
