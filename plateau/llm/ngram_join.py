@@ -36,7 +36,7 @@ from plateau.llm.runs import in_blocks, spanning_links, whole_groups
 from plateau.llm.shingles import mix64, shingle_sets
 from plateau.session import drop_staged, stage_table
 
-SKETCH_WORDS = 8            # 64-bit words of a parity sketch
+SKETCH_WORDS = 8            # 64-bit words of a parity sketch, at least
 COUNTED_TOKENS = 1 << 22    # tokens whose document counts a task keeps at a time
 LOCAL_COUNT = 3             # occurrences among those from which a count is passed on
 FREQUENT_COUNT = 32         # counted occurrences that make a token frequent, at least
@@ -140,7 +140,25 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, similarity: Similarity)
     return np.concatenate(entries)
 
 
-def parity_sketch(tokens: np.ndarray, words: int = SKETCH_WORDS) -> bytes:
+def sketch_words(size: int, similarity: Similarity) -> int:
+    """Length of a set's sketch, a power of two that grows with the set.
+
+    Sketches of unlike sets differ in about half their bits, which must exceed
+    what the sketches of similar sets may differ in.
+    """
+    num, den = similarity
+    return max(SKETCH_WORDS, 1 << (5 * size * (den - num) // den // 64).bit_length())
+
+
+def folded(sketch: bytes, words: int) -> bytes:
+    """The sketch of the same set with ``words`` words."""
+    bits = np.frombuffer(sketch, np.uint64)
+    while len(bits) > words:
+        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+    return bits.tobytes()
+
+
+def parity_sketch(tokens: np.ndarray, words: int) -> bytes:
     """One bit for each of ``64 * words`` buckets (a power of two): whether it
     holds an odd number of the tokens."""
     buckets = np.bincount((tokens & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words)
@@ -162,7 +180,7 @@ def _fingerprints(width: int, similarity: Similarity, frequent: np.ndarray):
             for tokens in shingle_sets(batch["text"], width):
                 sizes.append(len(tokens))
                 digests.append(blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None)
-                sketches.append(parity_sketch(tokens))
+                sketches.append(parity_sketch(tokens, sketch_words(len(tokens), similarity)))
                 entries.append(signatures(tokens, frequent, similarity).view(np.int64))
             ends = np.cumsum([0, *map(len, entries)]).astype(np.int32)
             flat = np.concatenate(entries) if entries else np.empty(0, np.int64)
@@ -184,29 +202,42 @@ def _most_apart(sizes: np.ndarray, others: np.ndarray, similarity: Similarity) -
     return total - 2 * -(-total * num // (num + den))
 
 
+def _near_pairs(ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray, group: np.ndarray, similarity: Similarity,
+                short: int) -> Iterator[np.ndarray]:
+    """Links within groups of consecutive rows: all of a short group, spanning ones of a long."""
+    def linked(row, others):
+        return _distance(bits, row, others) <= _most_apart(sizes[row], sizes[others], similarity)
+
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    lengths = np.diff(np.append(starts, len(ids)))
+    rows = np.flatnonzero(np.repeat(lengths <= short, lengths))
+    for lag in range(1, min(short, int(lengths.max()))):
+        rows = rows[rows + lag < len(ids)]
+        rows = rows[group[rows] == group[rows + lag]]
+        near = rows[linked(rows, rows + lag)]
+        yield np.stack([ids[near], ids[near + lag]], axis=1)
+    for start, length in zip(starts[lengths > short].tolist(), lengths[lengths > short].tolist()):
+        links = [(ids[start + a], ids[start + b]) for a, b in spanning_links(
+            length, lambda row, others: others[linked(start + row, start + others)])]
+        yield np.array(links, np.int64).reshape(-1, 2)
+
+
 def _sketch_links(similarity: Similarity, short: int = 64):
     """Links between rows of a common index entry whose sketches allow the similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ("entry", "_left", "_right")):
             ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
-            bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
+            sketches = table["sketch"].to_pylist()
+            own = np.array([len(sketch) // 8 for sketch in sketches])
             lengths = np.diff(np.append(starts, len(ids)))
-            group = np.repeat(np.arange(len(starts)), lengths)
-
-            def linked(row, others):
-                return _distance(bits, row, others) <= _most_apart(sizes[row], sizes[others], similarity)
-
+            group, words = np.repeat(np.arange(len(starts)), lengths), np.minimum.reduceat(own, starts)
             found = [np.empty((0, 2), np.int64)]
-            rows = np.flatnonzero((lengths <= short)[group])
-            for lag in range(1, min(short, int(lengths.max()))):
-                rows = rows[rows + lag < len(ids)]
-                rows = rows[group[rows] == group[rows + lag]]
-                near = rows[linked(rows, rows + lag)]
-                found.append(np.stack([ids[near], ids[near + lag]], axis=1))
-            for start, length in zip(starts[lengths > short].tolist(), lengths[lengths > short].tolist()):
-                links = [(ids[start + a], ids[start + b]) for a, b in spanning_links(
-                    length, lambda row, others: others[linked(start + row, start + others)])]
-                found.append(np.array(links, np.int64).reshape(-1, 2))
+            for width in np.unique(words).tolist():
+                rows = np.flatnonzero((words == width)[group])
+                bits = np.frombuffer(b"".join(
+                    sketches[i] if own[i] == width else folded(sketches[i], width) for i in rows.tolist()),
+                    np.uint64).reshape(-1, width)
+                found += _near_pairs(ids[rows], sizes[rows], bits, group[rows], similarity, short)
             pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
             yield _links((pairs[:, 0], pairs[:, 1]))
     return run
@@ -223,8 +254,7 @@ def _exact_links(width: int, similarity: Similarity):
             for start, end in zip(starts.tolist(), ends.tolist()):
                 sets = list(shingle_sets(texts.slice(start, end - start), width))
                 sizes = np.array([len(s) for s in sets])
-                # As many buckets as tokens keep the sketches of unlike sets far apart.
-                words = max(SKETCH_WORDS, 1 << (int(sizes.max()) // 64).bit_length())
+                words = sketch_words(2 * int(sizes.max()), similarity)
                 bits = np.frombuffer(b"".join(parity_sketch(s, words) for s in sets), np.uint64).reshape(-1, words)
 
                 def linked(row, others):
