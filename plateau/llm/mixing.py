@@ -29,7 +29,7 @@ from plateau.session import stage_table
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 1 << 16
 MAX_PASSES = 2
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 5_000
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], total: float,
