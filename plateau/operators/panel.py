@@ -133,6 +133,47 @@ def federation_share(events: DataFrame) -> DataFrame:
     return primary.join(share, ["year", "primary_federation"], "left")
 
 
+def with_activity_columns(yearly: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
+    """Add what follows from a lifter's active years, counts of meets and last meet.
+
+    ``yearly`` has one row per lifter and year with ``number_of_meets``,
+    ``first_date`` and ``sex``.
+    """
+    by_year = Window.partitionBy(ENTITY).orderBy("year")
+    upto = by_year.rowsBetween(Window.unboundedPreceding, 0)
+    years_since_first = F.col("year") - F.min("year").over(upto) + 1
+    counted = yearly.withColumns({
+        "time_competing_year_end": F.datediff(year_end("year"), "first_date"),
+        "meets_yoy_change": (F.col("number_of_meets") - F.lag("number_of_meets").over(by_year)).cast("int"),
+        "years_since_first": years_since_first.cast("int"),
+        "avg_meets_per_year": F.sum("number_of_meets").over(upto) / years_since_first,
+        "active_years": F.count(F.lit(1)).over(upto).cast("int"),
+        "expanding_mean_meets": F.avg("number_of_meets").over(upto),
+        "next_year": F.lead("year").over(by_year),
+    })
+    return counted.withColumns({
+        "below_avg_meets": (F.col("number_of_meets") < F.col("avg_meets_per_year")).cast("int"),
+        "sex_code": sex_code("sex", spec.sex_codes),
+        "covid_affected": flag_in("year", spec.disrupted_years),
+        "churns": (~F.coalesce(F.col("next_year") == F.col("year") + 1, F.lit(False))).cast("int"),
+    })
+
+
+def yearly_activity(cleaned: DataFrame, history: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
+    """The panel's rows with only the columns that need no running value over events.
+
+    One aggregate over the cleaned entries finds each year's meets and the
+    attributes of its last meet; first dates are joined per lifter and year.
+    """
+    order = F.struct("meet_date", "entry_id")
+    yearly = cleaned.groupBy(ENTITY, "year").agg(
+        F.count(F.lit(1)).cast("int").alias("number_of_meets"),
+        F.max_by(F.struct("sex", "weight_class_kg", "age"), order).alias("_last"))
+    firsts = history.groupBy(ENTITY).agg(F.min("meet_date").alias("first_date"))
+    rows = yearly.select(ENTITY, "year", "number_of_meets", "_last.*").join(firsts, ENTITY)
+    return with_activity_columns(rows, spec)
+
+
 def yearly_panel(events: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
     """One row per lifter and year with events, with every panel feature."""
     total, t, pos = F.col("total_kg"), F.col("t"), F.col("pos")
@@ -175,14 +216,12 @@ def yearly_panel(events: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
 
     upto = Window.partitionBy(ENTITY).orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     prev = Window.partitionBy(ENTITY).orderBy("year")
-    tenure_end = F.datediff(year_end("year"), "first_date")
+    tenure_end = F.col("time_competing_year_end")
     seed_t = F.datediff("seed_date", "first_date")
     bomb_outs = F.sum("bombs").over(upto)
     latest_bomb = F.max("last_bomb_pos").over(upto)
     career_best = F.when(F.col("goodlift").isNotNull(), F.max("best_goodlift_of_year").over(upto))
-    years_since_first = F.col("year") - F.min("year").over(upto) + 1
-    panel = yearly.withColumns({
-        "time_competing_year_end": tenure_end,
+    panel = with_activity_columns(yearly, spec).withColumns({
         "number_of_bomb_outs": bomb_outs.cast("int"),
         "percentage_bomb_outs": bomb_outs / F.col("events_so_far"),
         "meets_since_last_bomb_out": F.when(
@@ -197,12 +236,6 @@ def yearly_panel(events: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
             F.col("best_total_year") - F.lag("best_total_year").over(prev),
             F.col("t_best") - F.lag("t_best").over(prev)),
         "prev_best_total_year": F.lag("best_total_year").over(prev),
-        "meets_yoy_change": (F.col("number_of_meets") - F.lag("number_of_meets").over(prev)).cast("int"),
-        "years_since_first": years_since_first.cast("int"),
-        "avg_meets_per_year": F.sum("number_of_meets").over(upto) / years_since_first,
-        "active_years": F.count(F.lit(1)).over(upto).cast("int"),
-        "expanding_mean_meets": F.avg("number_of_meets").over(upto),
-        "next_year": F.lead("year").over(prev),
     })
     return panel.withColumns({
         "percentage_improvement_gradient_within_year": safe_divide(
@@ -210,10 +243,6 @@ def yearly_panel(events: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
         "percentage_improvement_gradient_between_years": safe_divide(
             "improvement_gradient_between_years", "prev_best_total_year"),
         "goodlift_vs_career_best": safe_divide("best_goodlift_of_year", "career_best"),
-        "below_avg_meets": (F.col("number_of_meets") < F.col("avg_meets_per_year")).cast("int"),
-        "sex_code": sex_code("sex", spec.sex_codes),
-        "covid_affected": flag_in("year", spec.disrupted_years),
-        "churns": (~F.coalesce(F.col("next_year") == F.col("year") + 1, F.lit(False))).cast("int"),
     })
 
 

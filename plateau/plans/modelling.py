@@ -63,19 +63,19 @@ def stored_labelled_panel(spark: SparkSession, source_dir: str, job: str,
 
 def split_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row share and churn balance of the train, validation and test splits."""
-    labelled = study(spark, source_dir).labelled
+    labelled = study(spark, source_dir).labelled_activity
     return selection.split_summary(labelled, DEFAULT.train_end, DEFAULT.validation_year)
 
 
 def expanding_year_folds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Folds validating each tuning year on a model trained on earlier years only."""
-    labelled = study(spark, source_dir).labelled
+    labelled = study(spark, source_dir).labelled_activity
     return selection.expanding_year_folds(labelled.where(F.col("year") <= DEFAULT.validation_year))
 
 
 def majority_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hold-out scores of always predicting the majority training label."""
-    labelled = study(spark, source_dir).labelled
+    labelled = study(spark, source_dir).labelled_activity
     return selection.majority_baseline(
         labelled.where(F.col("year") <= DEFAULT.validation_year),
         labelled.where(F.col("year") > DEFAULT.validation_year))
@@ -133,11 +133,11 @@ def _current_outputs(spark: SparkSession, source_dir: str, job: str, run, rerun:
     previous run used the same, unchanged source files. The signature is set
     to pending before a run and to the source signature after it, so an
     interrupted run is never taken for a finished one. The signature also
-    covers the library version and the job's settings."""
+    covers the library version, the study's constants and the job's settings."""
     out = output_dir(spark, job, source_dir)
     signature_path = os.path.join(out, "source_signature")
     current = ":".join([source_signature(spark, _source_tables(source_dir)), job,
-                        plateau.__version__, settings])
+                        plateau.__version__, settings, repr(DEFAULT)])
     if not rerun and path_exists(spark, signature_path):
         stored = spark.read.text(signature_path).first()
         if stored is not None and stored[0] == current:
@@ -222,7 +222,7 @@ def selection_outputs(spark: SparkSession, source_dir: str, rerun: bool = False)
     feature curve, selected features), reused while the source is unchanged."""
     return _current_outputs(spark, source_dir, "feature_selection_job",
                             lambda out: run_selection_job(spark, source_dir, out), rerun,
-                            ("importance", "feature_curve", "selected"),
+                            ("importance", "feature_curve", "selected_features"),
                             repr((models.BoostingParams(), absolute_candidates())))
 
 
@@ -305,7 +305,8 @@ def run_selection_job(spark: SparkSession, source_dir: str, out_dir: str,
     (spark.read.parquet(curve_path).where("chosen")
      .select(F.posexplode("features").alias("position", "feature"))
      .write.mode("overwrite").parquet(final_path))
-    return {"importance": importance_path, "feature_curve": curve_path, "selected": final_path}
+    return {"importance": importance_path, "feature_curve": curve_path,
+            "selected_features": final_path}
 
 
 def feature_selection_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plateau.operators import cleaning, panel
 from plateau.plans.cleaning import load_history
-from plateau.session import output_dir, stage_table
+from plateau.session import drop_staged, output_dir, stage_table
 from plateau.sources import tables
 from plateau.spec import DEFAULT, StudySpec
 
@@ -29,6 +29,8 @@ PANEL_INPUT_COLUMNS = (
     "event_type", "squat1_kg", "squat2_kg", "squat3_kg", "bench1_kg", "bench2_kg",
     "bench3_kg", "deadlift1_kg", "deadlift2_kg", "deadlift3_kg", "total_kg", "goodlift",
 )
+# What the queries about active years need of it.
+ACTIVITY_INPUT_COLUMNS = ("entry_id", "lifter_name", "meet_date", "year", "sex", "age", "weight_class_kg", "event_type")
 
 
 class Study:
@@ -76,7 +78,28 @@ class Study:
 
     @property
     def churn_labels(self) -> DataFrame:
-        return panel.label_churn(self.panel, self.panel)
+        return panel.label_churn(self.activity, self.activity)
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        """The panel's rows without the columns that follow a lifter from meet to meet.
+
+        Only this narrow table and the history columns behind it are written;
+        the event table and the full panel are not built.
+        """
+        history = self._stored_history
+        if history is None:
+            history = stage_table(load_history(self.spark, self.source_dir, self.spec)
+                                  .select(*ACTIVITY_INPUT_COLUMNS), "activity-history")
+        cleaned = cleaning.clean_entries(history, tables.class_rules(self.spark, self.source_dir), self.spec)
+        rows = stage_table(panel.yearly_activity(cleaned, history, self.spec), "activity")
+        if self._stored_history is None:
+            drop_staged(history)
+        return rows
+
+    @property
+    def labelled_activity(self) -> DataFrame:
+        return panel.labelled_panel(self.activity, self.activity)
 
     @property
     def labelled(self) -> DataFrame:
@@ -110,7 +133,7 @@ def pre_cutoff_best(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yearly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Panel rows with meet counts, year-end tenure and last-meet attributes."""
-    return study(spark, source_dir).panel.select(
+    return study(spark, source_dir).activity.select(
         "lifter_name", "year", "number_of_meets", "time_competing_year_end", "sex",
         "weight_class_kg", "age", "sex_code", "covid_affected")
 
@@ -174,14 +197,14 @@ def between_year_gradient(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def meets_change_and_average(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-on-year change in meets and meets per elapsed year (gap years count)."""
-    return study(spark, source_dir).panel.select(
+    return study(spark, source_dir).activity.select(
         "lifter_name", "year", "meets_yoy_change", "years_since_first", "avg_meets_per_year",
         "below_avg_meets")
 
 
 def expanding_mean_meets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean meets per active year so far (gap years do not count)."""
-    return study(spark, source_dir).panel.select(
+    return study(spark, source_dir).activity.select(
         "lifter_name", "year", "active_years", "expanding_mean_meets")
 
 

@@ -27,32 +27,37 @@ def _training(spark: SparkSession, source_dir: str) -> DataFrame:
     return training_rows(study(spark, source_dir).labelled)
 
 
+def _training_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training rows with the activity columns only."""
+    return training_rows(study(spark, source_dir).labelled_activity)
+
+
 def churn_rate_by_meet_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn rate of training lifter-years by meets in the year."""
-    return profiling.rate_by(_training(spark, source_dir), ["number_of_meets"])
+    return profiling.rate_by(_training_activity(spark, source_dir), ["number_of_meets"])
 
 
 def churn_rate_by_meets_per_year_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn rate of training lifter-years by band of average meets per elapsed year."""
-    return profiling.rate_by_unit_band(_training(spark, source_dir), "avg_meets_per_year",
+    return profiling.rate_by_unit_band(_training_activity(spark, source_dir), "avg_meets_per_year",
                                        DEFAULT.meets_per_year_cap)
 
 
 def churn_rate_by_tenure_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn rate of training lifter-years by years competed at year end."""
     tenure_years = F.col("time_competing_year_end") / 365.0
-    return profiling.rate_by_bands(_training(spark, source_dir), tenure_years, DEFAULT.tenure_edges)
+    return profiling.rate_by_bands(_training_activity(spark, source_dir), tenure_years, DEFAULT.tenure_edges)
 
 
 def meet_count_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training lifter-years per count of meets, empty counts included."""
-    return profiling.integer_histogram(_training(spark, source_dir), "number_of_meets",
+    return profiling.integer_histogram(_training_activity(spark, source_dir), "number_of_meets",
                                        "number_of_meets")
 
 
 def meets_per_year_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training lifter-years per unit bin of average meets per year, capped at 10."""
-    return profiling.clipped_histogram(_training(spark, source_dir), "avg_meets_per_year",
+    return profiling.clipped_histogram(_training_activity(spark, source_dir), "avg_meets_per_year",
                                        DEFAULT.meets_per_year_cap, "bin")
 
 
@@ -69,7 +74,7 @@ def missing_by_churn_label(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def impute_age_train_median(spark: SparkSession, source_dir: str) -> DataFrame:
     """Age filled with the exact training-year median, with a missing-age flag."""
-    labelled = study(spark, source_dir).labelled
+    labelled = study(spark, source_dir).labelled_activity
     filled = impute.impute_with_median(labelled, "age", training_rows(labelled),
                                        out="age_imputed", flag="age_missing")
     return filled.select("lifter_name", "year", "age_imputed", "age_missing")
@@ -77,7 +82,7 @@ def impute_age_train_median(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def impute_age_year_median(spark: SparkSession, source_dir: str) -> DataFrame:
     """Age filled with the exact median age of the same year."""
-    labelled = study(spark, source_dir).labelled
+    labelled = study(spark, source_dir).labelled_activity
     filled = impute.impute_with_group_median(labelled, "age", ["year"],
                                              out="age_imputed", flag="age_missing")
     return filled.select("lifter_name", "year", "age_imputed", "age_missing")
@@ -85,7 +90,7 @@ def impute_age_year_median(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_age_median(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate training-year median age, for imputation at full scale."""
-    return impute.approximate_median(_training(spark, source_dir), "age")
+    return impute.approximate_median(_training_activity(spark, source_dir), "age")
 
 
 def approx_distinct_lifters_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,13 +153,13 @@ def profile_and_impute_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def training_churn_rate_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn rate of training lifter-years per year, the figure that shows the
     disruption of the pandemic years."""
-    return profiling.rate_by(_training(spark, source_dir), ["year"])
+    return profiling.rate_by(_training_activity(spark, source_dir), ["year"])
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each first-competition-year cohort of cleaned lifters still
     active one, two, ... years later (gap years count as inactive)."""
-    rows = study(spark, source_dir).panel.select("lifter_name", "year")
+    rows = study(spark, source_dir).activity.select("lifter_name", "year")
     return profiling.cohort_retention(rows)
 
 

@@ -25,6 +25,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plateau.operators import cleaning
@@ -33,14 +34,25 @@ from plateau.sources.tables import MEET_ENTRIES_SCHEMA, _nan_to_null
 from plateau.session import path_exists
 from plateau.spec import DEDUP_KEY, DEFAULT, HISTORY_COLUMNS, StudySpec
 
+# The stored history: its columns, and the folders' batch and year.
+_HISTORY_SCHEMA = T.StructType([
+    *(T.StructField(c, {"meet_date": T.DateType(), "year": T.IntegerType()}.get(c) or MEET_ENTRIES_SCHEMA[c].dataType)
+      for c in HISTORY_COLUMNS), T.StructField("batch", T.LongType())])
+_ACTIVITY_SCHEMA = "lifter_name string, year int, sex string, weight_class_kg string, batch long"
+_PARTICIPATION_SCHEMA = "sex string, year int, entries long, batch long"
 
 
+def _stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Rows written so far. The schema is declared, since a batch without
+    accepted rows leaves a folder that holds no file to read it from."""
+    return spark.read.schema(schema).parquet(path)
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+
+def _earlier(spark: SparkSession, path: str, batch_id: int, schema: T.StructType | str) -> DataFrame | None:
     """Rows written by batches before ``batch_id``, or None when there are none."""
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col("batch") < batch_id)
+    return _stored(spark, path, schema).where(F.col("batch") < batch_id)
 
 
 class EntryBatchWriter:
@@ -66,7 +78,7 @@ class EntryBatchWriter:
          .parquet(os.path.join(self.path("quarantine"), folder)))
 
         fresh = cleaning.dedup_lowest_id(cleaning.history_candidates(raw, self.spec))
-        earlier = _earlier(spark, self.path("history"), batch_id)
+        earlier = _earlier(spark, self.path("history"), batch_id, _HISTORY_SCHEMA)
         if earlier is not None:
             years = [r[0] for r in fresh.select("year").distinct().collect()]
             seen = earlier.where(F.col("year").isin(years)).select(*DEDUP_KEY)
@@ -74,7 +86,7 @@ class EntryBatchWriter:
             fresh = fresh.join(seen, cond, "left_anti")
         accepted_path = os.path.join(self.path("history"), folder)
         fresh.write.mode("overwrite").partitionBy("year").parquet(accepted_path)
-        accepted = spark.read.parquet(accepted_path)
+        accepted = _stored(spark, accepted_path, _HISTORY_SCHEMA).drop("batch")
 
         full_power = accepted.where(F.col("event_type") == self.spec.full_power_event)
         (full_power.groupBy("sex", "year").agg(F.count(F.lit(1)).alias("entries"))
@@ -82,7 +94,7 @@ class EntryBatchWriter:
 
         activity = (cleaning.in_study_years(full_power, self.spec)
                     .select(ENTITY, "year", "sex", "weight_class_kg").distinct())
-        known = _earlier(spark, self.path("activity"), batch_id)
+        known = _earlier(spark, self.path("activity"), batch_id, _ACTIVITY_SCHEMA)
         if known is not None:
             activity = activity.join(known.drop("batch"),
                                      [ENTITY, "year", "sex", "weight_class_kg"], "left_anti")
@@ -112,7 +124,7 @@ def start_entry_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
 def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
     """The entry history accumulated so far."""
-    return spark.read.parquet(os.path.join(out_dir, "history")).select(*HISTORY_COLUMNS)
+    return _stored(spark, os.path.join(out_dir, "history"), _HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -121,7 +133,7 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_participation(spark: SparkSession, out_dir: str) -> DataFrame:
     """Full-power entries per sex and year so far, summed over batch deltas."""
-    deltas = spark.read.parquet(os.path.join(out_dir, "participation"))
+    deltas = _stored(spark, os.path.join(out_dir, "participation"), _PARTICIPATION_SCHEMA)
     return deltas.groupBy("sex", "year").agg(F.sum("entries").alias("entries"))
 
 
@@ -134,7 +146,7 @@ def read_churn_rate(spark: SparkSession, out_dir: str, rules: DataFrame) -> Data
     (lifter, year, sex, class), far fewer than entries.
     """
     from plateau.plans.orders import annual_churn
-    activity = spark.read.parquet(os.path.join(out_dir, "activity")).drop("batch")
+    activity = _stored(spark, os.path.join(out_dir, "activity"), _ACTIVITY_SCHEMA).drop("batch")
     binary = cleaning.valid_for_era(activity.where(F.col("sex").isin("F", "M")), rules)
     domain = binary.select("weight_class_kg").distinct()
     mixed = activity.where(F.col("sex") == "Mx").join(

@@ -10,7 +10,8 @@ from support import data_root
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", app="plateau-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g",
+                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="plateau-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="plateau-test-"))

@@ -4,6 +4,7 @@ are dropped, past years are revised, and a replayed batch changes nothing."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from plateau.operators import cleaning
@@ -46,3 +47,17 @@ def test_stream_dedups_across_batches_and_survives_replay(spark):
     assert sorted(map(tuple, entries.read_history(spark, out).collect())) == before
     counts_again = entries.read_participation(spark, out).agg(F.sum("entries")).first()[0]
     assert counts_again == 3
+
+
+@pytest.mark.parametrize("empty_at", [0, 1, 2])
+def test_stream_goes_on_after_a_batch_without_accepted_rows(spark, empty_at):
+    """Undated rows made up for the test fill a whole file; every file is followed by a restart."""
+    base = tempfile.mkdtemp(prefix="plateau-stream-")
+    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+    files = [[raw_row(1, "a", "2020-01-05")], [raw_row(2, "b", "2021-03-01")]]
+    files.insert(empty_at, [raw_row(3, "c", "TBD"), raw_row(4, "d", None)])
+    for i, rows in enumerate(files):
+        _land(spark, landing, f"f{i}", rows)
+        entries.start_entry_stream(spark, landing, out, recursive=True).awaitTermination()
+    assert sorted(r["entry_id"] for r in entries.read_history(spark, out).collect()) == [1, 2]
+    assert entries.read_participation(spark, out).agg(F.sum("entries")).first()[0] == 2
