@@ -28,7 +28,7 @@ from plateau.session import stage_table
 
 ROLES = ("system", "user", "assistant")
 START = 3                       # the state before any turn; otherwise a state is the last turn's role
-MERGE, RELABEL, INSERT = 1.0, 1.5, 2.0
+MERGE, RELABEL, INSERT = 1.0, 2.5, 2.0
 # Roles that may follow each state, and the empty turns that bridge any other step.
 FOLLOWS = {START: (0, 1), 0: (1,), 1: (2,), 2: (1,)}
 BLOCK_TURNS = 1024
