@@ -169,7 +169,9 @@ def mixed_blocks(documents: DataFrame, weights: Sequence[float], total_share: fl
              .withColumn("block", F.explode(F.sequence(F.floor(begin / width), F.floor((end - 1) / width))))
              .select("source_no", "block", "doc_id", "begin", (start - begin).alias("first_word"),
                      (F.least(end, (F.col("block") + 1) * width) - start).alias("n_words")))
-    return slots.join(parts, ["source_no", "block"]), figures
+    # Both sides are made by expanding small tables, whose size says nothing about theirs:
+    # without the hint, Spark would broadcast a side that grows with the corpus.
+    return slots.join(parts.hint("merge"), ["source_no", "block"]), figures
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
