@@ -1,5 +1,9 @@
 """Removing passages that later documents repeat from earlier ones.
 
+A line of running text is taken sentence by sentence, so that a passage set into
+a longer paragraph, or broken into lines differently, is found as well; "line"
+below means such a piece.
+
 1. Every line with words starts a run: the line and those after it up to
    ``min_words`` words. A run's hash is rare where a single line, such as a
    licence notice, may be in every other document, and two documents that share
@@ -30,6 +34,9 @@ from plateau.session import stage_table
 
 MIN_WORDS = 50
 
+# A line ends after a line break, and after a sentence's last mark and a space.
+LINE_END = r"(?<=\n)|(?<=[.!?…][ \t])|(?<=[。！？])"
+
 
 def _anchors(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
     """Pairs of places of lines unique to both sides, in their longest common order."""
@@ -109,8 +116,8 @@ def _align(min_words: int):
 
 def _line_table(documents: DataFrame) -> DataFrame:
     """Per document the hashes, word counts and places of its lines with words."""
-    lines = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda line, place: F.struct(
-        F.xxhash64(line).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("length"), place.alias("place")))
+    lines = F.transform(F.split(F.col("text").cast("string"), LINE_END), lambda line, place: F.struct(
+        F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("length"), place.alias("place")))
     return (documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                              F.filter(lines, lambda line: line["length"] > 0).alias("_l"))
             .select("doc_id", F.col("_l.line").alias("lines"), F.col("_l.length").alias("lengths"),
@@ -141,9 +148,11 @@ def _runs(min_words: int):
 def line_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``repeated``: the lines that repeat a passage of an earlier document.
 
-    Lines are counted from 0; only documents with such lines are returned. Earlier means a smaller ``doc_id``. Lines are equal when their
-    characters are. NULL texts and rows without an id have no repeats; rows
-    that share an id count as one document. An empty table gives no rows.
+    Lines are counted from 0; only documents with such lines are returned.
+    Earlier means a smaller ``doc_id``. Lines are equal when their characters
+    are, outer white space aside. NULL texts and rows without an id have no
+    repeats; rows that share an id count as one document. An empty table gives
+    no rows.
     """
     lines = stage_table(_line_table(documents), "lines")
     runs = lines.where("doc_id IS NOT NULL").mapInArrow(_runs(min_words), "doc_id long, runs array<long>").select(
@@ -163,12 +172,13 @@ def line_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with repeated passages cut from ``text`` and the column
-    ``lines_removed``; other columns stay. Names that start with an underscore
-    are reserved."""
+    ``lines_removed``; other columns stay. A shortened text loses the white space
+    at its end. Names that start with an underscore are reserved."""
     repeats = stage_table(line_repeats(documents, min_words), "repeats").select(
         F.col("doc_id").alias("_id"), F.col("repeated").alias("_repeated"))
-    left = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_repeated"), lambda i: F.get(lines, i)), "\n"))
+    left = let(F.split("text", LINE_END), lambda lines: F.rtrim(F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_repeated"), lambda i: F.get(lines, i)), ""),
+        F.lit(" \t\r\n")))
     return documents.join(repeats, F.col("doc_id") == F.col("_id"), "left").withColumns({
         "text": F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(left),
         "lines_removed": F.coalesce(F.size("_repeated"), F.lit(0))}).drop("_id", "_repeated")

@@ -149,6 +149,16 @@ def test_repeated_passages_leave_the_later_document(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [1, 2, 3, 4, 6, 7]
 
 
+def test_passages_inside_paragraphs_leave_the_later_document(spark):
+    sentences = [" ".join(f"S{i}" if j == 0 else f"s{i}-{j}" for j in range(12)) + "." for i in range(6)]
+    rows = [(1, "Opening words. " + " ".join(sentences), "a"),
+            (2, "Own start here. " + " ".join(sentences[1:5]) + " Own end there.", "b"),
+            (3, "Wrapped.\n" + "\n".join(sentences[:4]) + "\nLast.", "b"),
+            (4, " ".join(sentences[:2]) + " Too short to go.", "b")]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.without_repeats(frame(spark, rows), min_words=40).collect()}
+    assert found == {1: rows[0][1], 2: "Own start here. Own end there.", 3: "Wrapped.\nLast.", 4: rows[3][1]}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = frame(spark, [(1, "a", "b")]).where("false")
     assert ngram_join.similar_documents(empty).count() == 0
