@@ -9,13 +9,12 @@ three bounded steps:
    block is a contiguous run of the entity's order (date, then id) and holds
    at most ``block_rows`` events. Within-block running values use a window
    partitioned by the block key.
-2. One summary row per block (count, maximum, last two events) is produced by
-   an aggregate on the same partitioning, so no further shuffle is needed.
-3. A window over the block summaries, partitioned by entity, gives each block
-   the values carried in from earlier blocks. It sees one row per block, not
-   per event, and its result is joined back to the events on the block key.
-
-The events table itself is shuffled once.
+2. Each block is summed up in one row (count, maximum, last two events), and
+   a window over the blocks of one entity and day carries those on.
+3. Each day is summed up the same way, and a window partitioned by entity
+   carries the days on. It sees one row per day, however many events there are
+   and however scattered their ids. The carried values are joined back to the
+   events on the block key.
 """
 
 from __future__ import annotations
@@ -68,26 +67,26 @@ def ordered_scan(events: DataFrame, entity: str, date: str, row_id: str,
         F.first(F.when(F.col("_rn") == F.col("_n") - 1, lag_struct), ignorenulls=True).alias("_last2"),
         *[F.max(c).alias(f"_bm_{c}") for c in max_cols])
 
-    blocks = Window.partitionBy(entity).orderBy(date, _BLOCK)
-    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    carries = summary.select(
-        *block_keys,
-        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_offset"),
-        F.lag("_last", 1).over(blocks).alias("_p_last"),
-        F.lag("_last2", 1).over(blocks).alias("_p_last2"),
-        F.lag("_last", 2).over(blocks).alias("_pp_last"),
-        *[F.max(f"_bm_{c}").over(earlier).alias(f"_cm_{c}") for c in max_cols])
+    blocks = _carried(summary, [entity, date], _BLOCK, max_cols, "_b")
+    days = _carried(day_summaries(blocks, entity, date, max_cols), [entity], date, max_cols, "_d")
     if entity_attrs is not None:
-        carries = carries.join(entity_attrs, entity, "left")
+        days = days.join(entity_attrs, entity, "left")
+    attr_cols = [c for c in entity_attrs.columns if c != entity] if entity_attrs is not None else []
+    carries = blocks.join(days.drop("_bn", "_last", "_last2", *[f"_bm_{c}" for c in max_cols]),
+                          [entity, date]).select(
+        *block_keys, *attr_cols,
+        (F.col("_b_offset") + F.col("_d_offset")).alias("_offset"),
+        F.coalesce("_b_last", "_d_last").alias("_p_last"),
+        F.coalesce("_b_last2", F.when(F.col("_b_last").isNotNull(), F.col("_d_last"))
+                   .otherwise(F.col("_d_last2"))).alias("_p_last2"),
+        *[F.greatest(f"_b_max_{c}", f"_d_max_{c}").alias(f"_cm_{c}") for c in max_cols])
 
     joined = rows.join(carries, block_keys, "inner")
     first, second = F.col("_rn") == 1, F.col("_rn") == 2
     out = {"pos": (F.col("_offset") + F.col("_rn")).cast("long")}
     for c in lag_cols:
-        before_block = F.when(F.col("_p_last2").isNotNull(), F.col(f"_p_last2.{c}")).otherwise(
-            F.col(f"_pp_last.{c}"))
         out[f"prev_{c}"] = F.when(first, F.col(f"_p_last.{c}")).otherwise(F.col(f"_l1_{c}"))
-        out[f"prev2_{c}"] = (F.when(first, before_block)
+        out[f"prev2_{c}"] = (F.when(first, F.col(f"_p_last2.{c}"))
                              .when(second, F.col(f"_p_last.{c}"))
                              .otherwise(F.col(f"_l2_{c}")))
     for c in max_cols:
@@ -96,14 +95,40 @@ def ordered_scan(events: DataFrame, entity: str, date: str, row_id: str,
     return joined.withColumns(out).drop(*helper)
 
 
+def _carried(summary: DataFrame, group: Sequence[str], order: str, max_cols: Sequence[str],
+             prefix: str) -> DataFrame:
+    """Add what the earlier summaries of a group hold: their number of events,
+    the last and second-last event and the maxima, named by ``prefix``."""
+    rows = Window.partitionBy(*group).orderBy(order)
+    earlier = rows.rowsBetween(Window.unboundedPreceding, -1)
+    return summary.select(
+        "*", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias(f"{prefix}_offset"),
+        F.lag("_last", 1).over(rows).alias(f"{prefix}_last"),
+        F.coalesce(F.lag("_last2", 1).over(rows), F.lag("_last", 2).over(rows)).alias(f"{prefix}_last2"),
+        *[F.max(f"_bm_{c}").over(earlier).alias(f"{prefix}_max_{c}") for c in max_cols])
+
+
+def day_summaries(blocks: DataFrame, entity: str, date: str, max_cols: Sequence[str]) -> DataFrame:
+    """One row per entity and day from the day's blocks and what they carry."""
+    return blocks.groupBy(entity, date).agg(
+        F.sum("_bn").alias("_bn"), F.max_by("_last", _BLOCK).alias("_last"),
+        F.max_by(F.coalesce("_last2", "_b_last"), _BLOCK).alias("_last2"),
+        *[F.max(f"_bm_{c}").alias(f"_bm_{c}") for c in max_cols])
+
+
+# Rows of one range in running totals: what one task sorts.
+RANGE_ROWS = 2_000_000
+
+
 def running_totals_before(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                          value_cols: Sequence[str], buckets: int = 64,
+                          value_cols: Sequence[str], buckets: int | None = None,
                           few_groups: bool = False) -> DataFrame:
     """Add ``before_<v>``: the sum of ``v`` over rows of the same group with a
     smaller ``order_col`` (numeric, unique within a group).
 
     Each group's order is cut into about ``buckets`` ranges at approximate
-    quantiles (a table of groups x buckets values). Per-range totals give each
+    quantiles (a table of groups x buckets values). Unless given, their number
+    follows the row count, so that a range stays within ``RANGE_ROWS`` rows. Per-range totals give each
     range its offset through a window over ranges, and a window within each
     range adds the local running sum, so no task holds more than one range.
     Bucket edges are a deterministic function of the value, so a retried task
@@ -114,6 +139,7 @@ def running_totals_before(df: DataFrame, group_cols: Sequence[str], order_col: s
     buckets rows, are broadcast; a shuffle join on a few keys would put each
     group in one task.
     """
+    buckets = buckets or max(8, -(-df.count() // RANGE_ROWS) * 2)
     fractions = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*group_cols).agg(
         F.percentile_approx(order_col, fractions, 10 * buckets).alias("_edges"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from plateau.operators.sequence import ordered_scan, running_totals_before
+from plateau.operators.sequence import day_summaries, ordered_scan, running_totals_before
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +49,12 @@ def test_running_totals_before(spark):
     w = Window.partitionBy("g").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
     want = df.select("g", "x", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("before_n"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_days_are_summed_up_in_one_row_each(spark, skewed):
+    # Ids loaded late scatter a day's events over many blocks.
+    blocks = skewed.withColumn("_scan_block", F.col("id") % 50).groupBy("entity", "day", "_scan_block").agg(
+        F.count(F.lit(1)).alias("_bn"), F.max("id").alias("_last"), F.min("id").alias("_last2"),
+        F.min("id").alias("_b_last"), F.max("v").alias("_bm_v"))
+    days = day_summaries(blocks, "entity", "day", ["v"])
+    assert days.count() == skewed.select("entity", "day").distinct().count() < blocks.count()
