@@ -226,9 +226,26 @@ def selection_outputs(spark: SparkSession, source_dir: str, rerun: bool = False)
                             repr((models.BoostingParams(), absolute_candidates())))
 
 
+def run_importance_job(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, str]:
+    """Fit on all candidates and write how much each one matters."""
+    _, train, valid = _selection_inputs(spark, source_dir, "permutation_importance")
+    features = absolute_candidates()
+    path = os.path.join(out_dir, "importance")
+    selection.permutation_importance(models.fit_classifier(train, features), valid, features).write.mode(
+        "overwrite").parquet(path)
+    return {"importance": path}
+
+
+def importance_outputs(spark: SparkSession, source_dir: str, rerun: bool = False) -> dict[str, str]:
+    """The importance table for ``source_dir``, reused while the source is unchanged."""
+    return _current_outputs(spark, source_dir, "permutation_importance",
+                            lambda out: run_importance_job(spark, source_dir, out), rerun, ("importance",),
+                            repr((models.BoostingParams(), absolute_candidates())))
+
+
 def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fall in validation accuracy when each candidate feature is shuffled."""
-    return spark.read.parquet(selection_outputs(spark, source_dir)["importance"])
+    return spark.read.parquet(importance_outputs(spark, source_dir)["importance"])
 
 
 def select_important_features(spark: SparkSession, source_dir: str) -> DataFrame:
