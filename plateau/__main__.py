@@ -1,6 +1,7 @@
 """Command line: run a job of the retention pipeline over a folder of tables.
 
     python -m plateau clean   SOURCE OUT   cleaning job (quarantine, history, cleaned)
+    python -m plateau clean-csv SOURCE OUT cleaning job from and to CSV
     python -m plateau panel   SOURCE OUT   labelled churn panel
     python -m plateau profile SOURCE OUT   churn summaries and imputed panel
     python -m plateau fit     SOURCE OUT   final model and hold-out scores
@@ -8,7 +9,8 @@
     python -m plateau refresh SOURCE OUT   yearly refresh: clean, panel, model, scores
     python -m plateau stream  LANDING OUT  entry stream over landed export files
 
-SOURCE holds meet_entries.parquet, class_rules.parquet and record_totals.parquet.
+SOURCE holds meet_entries.parquet, class_rules.parquet and record_totals.parquet;
+for clean-csv, meet_entries.csv and class_rules.csv (each a file or a folder of files).
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from plateau.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="plateau", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=["clean", "panel", "profile", "fit", "select",
+    parser.add_argument("job", choices=["clean", "clean-csv", "panel", "profile", "fit", "select",
                                         "refresh", "stream"])
     parser.add_argument("source")
     parser.add_argument("out")
@@ -32,9 +34,14 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(master=args.master)
     from plateau.plans import cleaning, modelling, panel, profiling, refresh
+    from plateau.sources import csv, tables
     from plateau.streaming import entries
     if args.job == "clean":
         result = cleaning.run_cleaning_job(spark, args.source, args.out)
+    elif args.job == "clean-csv":
+        rules = csv.read_csv(spark, f"{args.source}/class_rules.csv", tables.CLASS_RULES_SCHEMA)
+        cleaning.run_csv_cleaning_job(spark, f"{args.source}/meet_entries.csv", rules, args.out)
+        result = {name: f"{args.out}/{name}" for name in ("quarantine", "entry_history", "cleaned")}
     elif args.job == "panel":
         result = {"panel": panel.run_panel_job(spark, args.source, args.out)}
     elif args.job == "profile":

@@ -110,15 +110,50 @@ def era_class_violations(history: DataFrame, rules: DataFrame,
             .select("entry_id", "sex", "year", "weight_class_kg"))
 
 
-def mixed_sex_class_domain(history: DataFrame, cleaned: DataFrame,
+def mixed_sex_class_domain(history: DataFrame, rules: DataFrame,
                            spec: StudySpec = DEFAULT) -> DataFrame:
-    """Classes accepted for mixed-sex entries, with how many such entries use each."""
-    domain = cleaned.where(F.col("sex").isin("F", "M")).select("weight_class_kg").distinct()
-    mixed = (in_study_years(full_power(history, spec), spec)
-             .where(F.col("sex") == "Mx")
-             .groupBy("weight_class_kg").agg(F.count(F.lit(1)).alias("mx_entries")))
-    return (domain.join(mixed, "weight_class_kg", "left")
-            .select("weight_class_kg", F.coalesce("mx_entries", F.lit(0)).alias("mx_entries")))
+    """Classes accepted for mixed-sex entries, with how many such entries use each.
+
+    A class is accepted when a women's or men's entry used it in a year its
+    rule covers. Entries are counted per sex, class and year first, so the
+    history is read once and only the counts meet the rules.
+    """
+    counts = (in_study_years(full_power(history, spec), spec)
+              .where(F.col("sex").isin("F", "M", "Mx"))
+              .groupBy("sex", "weight_class_kg", "year").agg(F.count(F.lit(1)).alias("n")))
+    r = checked_broadcast(rules.select(F.col("sex").alias("rule_sex"), F.col("weight_class_kg").alias("rule_class"),
+                                       "from_year", "to_year"))
+    matched = counts.join(r, F.col("sex").isin("F", "M") & (F.col("sex") == F.col("rule_sex"))
+                          & (F.col("weight_class_kg") == F.col("rule_class"))
+                          & F.col("year").between(F.col("from_year"), F.col("to_year")), "left")
+    return (matched.groupBy("weight_class_kg").agg(
+        F.coalesce(F.sum(F.when(F.col("sex") == "Mx", F.col("n"))), F.lit(0)).alias("mx_entries"),
+        F.bool_or(F.col("rule_sex").isNotNull()).alias("accepted"))
+        .where("accepted").drop("accepted"))
+
+
+def shared_names(history: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Names that probably stand for several people, with the signs of it.
+
+    The name is the only key of a lifter. Signs are women's and men's rows
+    under one name, several meets on one day, and ages that imply birth years
+    more than two years apart. Rows are first summed up per name and day, so a
+    name with very many entries is spread over its days.
+    """
+    birth_year = F.when((F.col("age") > 0) & ~F.isnan("age"), F.col("year") - F.col("age"))
+    days = history.groupBy("lifter_name", "meet_date").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("meet_name").alias("meets"),
+        F.coalesce(F.bool_or(F.col("sex") == "F"), F.lit(False)).alias("women"),
+        F.coalesce(F.bool_or(F.col("sex") == "M"), F.lit(False)).alias("men"),
+        F.min(birth_year).alias("born_from"), F.max(birth_year).alias("born_to"))
+    names = days.groupBy("lifter_name").agg(
+        F.sum("n").alias("entries"), (F.bool_or("women") & F.bool_or("men")).alias("both_sexes"),
+        F.max("meets").cast("int").alias("max_meets_one_day"),
+        (F.max("born_to") - F.min("born_from")).alias("birth_year_span"))
+    signs = names.where("both_sexes OR max_meets_one_day > 1 OR birth_year_span > 2")
+    years = cleaned.groupBy("lifter_name").agg(F.count_distinct("year").cast("int").alias("panel_years"))
+    return signs.join(years, "lifter_name", "left").withColumn(
+        "panel_years", F.coalesce("panel_years", F.lit(0)))
 
 
 def record_exceedances(history: DataFrame, records: DataFrame,

@@ -11,10 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from plateau.operators import audits, cleaning
-from plateau.session import output_dir
-from plateau.sources import tables
+from plateau.session import drop_staged, output_dir, stage_table
+from plateau.sources import csv, tables
 from plateau.sources.lookups import repeated_keys, require_unique_keys
-from plateau.spec import DEFAULT, StudySpec
+from plateau.spec import DEFAULT, HISTORY_COLUMNS, StudySpec
 
 
 def load_history(spark: SparkSession, source_dir: str, spec: StudySpec = DEFAULT) -> DataFrame:
@@ -81,9 +81,15 @@ def era_class_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mixed_sex_class_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classes accepted for mixed-sex entries and how many use each."""
-    history = load_history(spark, source_dir)
+    return audits.mixed_sex_class_domain(
+        load_history(spark, source_dir), tables.class_rules(spark, source_dir))
+
+
+def shared_name_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names that probably stand for several lifters, whose careers would mix."""
+    history = stage_table(load_history(spark, source_dir), "named-history")
     cleaned = cleaning.clean_entries(history, tables.class_rules(spark, source_dir))
-    return audits.mixed_sex_class_domain(history, cleaned)
+    return audits.shared_names(history, cleaned)
 
 
 def record_exceedances(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,8 +145,26 @@ def run_cleaning_job(spark: SparkSession, source_dir: str, out_dir: str,
     return paths
 
 
+def run_csv_cleaning_job(spark: SparkSession, entries_path: str, rules: DataFrame, out_dir: str,
+                         spec: StudySpec = DEFAULT) -> DataFrame:
+    """The cleaning job from a CSV export to CSV tables; returns the cleaned rows.
+
+    Quarantine, entry history and cleaned table are written as headed CSV
+    folders, replacing those of an earlier run. CSV cannot tell every text from
+    a missing value, so the steps hand rows on as Parquet.
+    """
+    raw = tables.nan_to_null(csv.read_csv(spark, entries_path, tables.MEET_ENTRIES_SCHEMA),
+                             tables.MEET_ENTRIES_SCHEMA)
+    csv.write_csv(cleaning.quarantined_rows(raw), os.path.join(out_dir, "quarantine"))
+    history = stage_table(cleaning.entry_history(raw, spec), "csv-history")
+    csv.write_csv(history, os.path.join(out_dir, "entry_history"))
+    cleaned = stage_table(cleaning.clean_entries(history, rules, spec).select(*HISTORY_COLUMNS), "csv-cleaned")
+    csv.write_csv(cleaned, os.path.join(out_dir, "cleaned"))
+    drop_staged(history)
+    return cleaned
+
+
 def clean_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole cleaning job; returns the cleaned table it wrote."""
     paths = run_cleaning_job(spark, source_dir, output_dir(spark, "clean_entries", source_dir))
-    from plateau.spec import HISTORY_COLUMNS
     return spark.read.parquet(paths["cleaned"]).select(*HISTORY_COLUMNS)

@@ -73,7 +73,7 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-def _nan_to_null(df: DataFrame, schema: T.StructType) -> DataFrame:
+def nan_to_null(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Missing numbers are SQL NULL: a NaN would compare greater than any value."""
     cols = []
     for field in schema.fields:
@@ -87,7 +87,7 @@ def _nan_to_null(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_meet_entries(spark: SparkSession, path: str) -> DataFrame:
     """Raw meet entries, one row per export row."""
     raw = spark.read.schema(MEET_ENTRIES_SCHEMA).parquet(path)
-    return _nan_to_null(raw, MEET_ENTRIES_SCHEMA)
+    return nan_to_null(raw, MEET_ENTRIES_SCHEMA)
 
 
 def read_record_totals(spark: SparkSession, path: str) -> DataFrame:

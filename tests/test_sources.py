@@ -38,3 +38,23 @@ def test_broadcast_only_below_the_row_limit(spark):
     assert "broadcast" in hints(plan_small).lower()
     assert "strategy=broadcast" not in hints(plan_big).lower()
     assert plan_small.count() == 3 and plan_big.count() == 50
+
+
+def test_missing_tokens_and_odd_texts_in_csv(spark):
+    # Made-up texts: two tokens that mean missing, and others that only look like them.
+    texts = ["NA", "<NA>", "na", " NA ", "\tx ", 'say "hi"', "a\\", '\\"', "a\nb", "a\r\nb", "é, ü", "84"]
+    rows = [raw_row(i, text, total_kg=0.1 + i / 3) for i, text in enumerate(texts)]
+    path = os.path.join(tempfile.mkdtemp(prefix="plateau-csv-"), "export")
+    csv.write_csv(raw_frame(spark, rows), path)
+    back = {r["entry_id"]: r for r in csv.read_csv(spark, path, tables.MEET_ENTRIES_SCHEMA).collect()}
+    assert [back[i]["lifter_name"] for i in range(len(texts))] == [None, None, *texts[2:]]
+    assert [back[i]["total_kg"] for i in range(len(texts))] == [r["total_kg"] for r in rows]
+
+
+def test_types_found_without_a_schema(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="plateau-csv-"), "export")
+    rows = [("1", "NA", "x", "NA"), ("NA", "2.5", "7", "NA")]
+    csv.write_csv(spark.createDataFrame(rows, "a string, b string, c string, d string"), path)
+    back = csv.read_csv(spark, path)
+    assert [t for _, t in back.dtypes] == ["bigint", "double", "string", "string"]
+    assert sorted(map(tuple, back.collect()), key=str) == [(1, None, "x", None), (None, 2.5, "7", None)]
