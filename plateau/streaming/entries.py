@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plateau.operators import cleaning
 from plateau.operators.panel import ENTITY
-from plateau.sources.tables import MEET_ENTRIES_SCHEMA, _nan_to_null
+from plateau.sources.tables import MEET_ENTRIES_SCHEMA, nan_to_null
 from plateau.session import path_exists
 from plateau.spec import DEDUP_KEY, DEFAULT, HISTORY_COLUMNS, StudySpec
 
@@ -66,7 +66,7 @@ class EntryBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        raw = _nan_to_null(batch, MEET_ENTRIES_SCHEMA).persist()
+        raw = nan_to_null(batch, MEET_ENTRIES_SCHEMA).persist()
         try:
             self._write(raw, batch_id, spark)
         finally:
