@@ -16,7 +16,8 @@ below means such a piece.
    which also finds passages that changed places.
 
 Runs pair a document with one other, not with all that share the passage, and
-only line hashes are shuffled for the alignment.
+only line hashes are shuffled for the alignment. Both sides of every join grow
+with the corpus, so they are sorted, never broadcast.
 """
 
 from __future__ import annotations
@@ -160,10 +161,10 @@ def line_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     runs = stage_table(runs, "runs")
     firsts = stage_table(runs.groupBy("run").agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last"))
                          .where("earlier_id < last").drop("last"), "first-runs")
-    pairs = stage_table(runs.join(firsts, "run").where("earlier_id < doc_id")
+    pairs = stage_table(runs.join(firsts.hint("merge"), "run").where("earlier_id < doc_id")
                         .select("doc_id", "earlier_id").distinct(), "pairs")
     earlier = lines.select(F.col("doc_id").alias("earlier_id"), F.col("lines").alias("earlier_lines"))
-    aligned = (pairs.join(lines, "doc_id").join(earlier, "earlier_id")
+    aligned = (pairs.hint("merge").join(lines, "doc_id").join(earlier.hint("merge"), "earlier_id")
                .select("doc_id", "lines", "lengths", "places", "earlier_lines")
                .mapInArrow(_align(min_words), "doc_id long, repeated array<int>"))
     return (aligned.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("repeated"))).alias("repeated"))
@@ -179,7 +180,7 @@ def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     left = let(F.split("text", LINE_END), lambda lines: F.rtrim(F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_repeated"), lambda i: F.get(lines, i)), ""),
         F.lit(" \t\r\n")))
-    return documents.join(repeats, F.col("doc_id") == F.col("_id"), "left").withColumns({
+    return documents.join(repeats.hint("merge"), F.col("doc_id") == F.col("_id"), "left").withColumns({
         "text": F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(left),
         "lines_removed": F.coalesce(F.size("_repeated"), F.lit(0))}).drop("_id", "_repeated")
 
