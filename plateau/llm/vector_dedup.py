@@ -1,18 +1,19 @@
 """Near-duplicate embeddings by NN-descent.
 
-A first neighbour graph comes from random projections: vectors sorted by the
-signs of their projections are compared with those next to them, for several
-sets of projections. The graph then improves in rounds: neighbours of
-neighbours are compared and each vector keeps its closest. Edges below the
-cosine that two vectors with a common duplicate must reach are not kept, since
-no path of duplicates leads over them.
-
-A list that is full of duplicates may hide more. Duplicates found so far form
-groups, and within a group every vector's list is enlarged to the whole group:
-vectors within half the duplicate angle of the group's first one are known to
-be duplicates of each other and only counted, all others are compared in blocks.
-Recall is audited on a sample of vectors compared with all others; while it is
-too low, more projections and rounds follow.
+Equal vectors are merged first. A first neighbour graph comes from random
+projections: vectors sorted by the signs of their projections are compared with
+those next to them, for several sets of projections. The graph then improves in
+rounds that compare neighbours of neighbours. Edges below the cosine that two
+vectors with a common duplicate must reach are not kept, since no path of
+duplicates leads over them.
+
+Duplicates found so far form groups. A list of closest neighbours fills up with
+members of the vector's own group, so each vector has a second list for vectors
+outside it, and links between groups join them whatever the lists hold. Within
+a group all links are counted: vectors within half the duplicate angle of the
+group's first one are known to be duplicates of each other, all others are
+compared in blocks. Recall is audited on a sample of vectors compared with all
+others; while it is too low, more projections and rounds follow.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateau.llm.components import components
-from plateau.llm.runs import in_blocks, whole_groups
+from plateau.llm.runs import in_blocks, spanning_links, whole_groups
 from plateau.session import stage_table
 
 NEIGHBOURS = 10
@@ -63,25 +64,49 @@ def unit_vectors(embeddings: DataFrame) -> DataFrame:
             .select("vec_id", "label", F.transform("s", lambda x: x / F.col("norm")).alias("unit")))
 
 
-def _signs(seed: int):
+def merged_copies(vectors: DataFrame) -> DataFrame:
+    """One row per distinct vector of a label: its smallest ``vec_id`` and the number of ``copies``."""
+    return vectors.groupBy("label", "unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+
+
+def _signs(seeds: range):
     """Codes of projection signs: vectors with a small angle mostly share leading bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = _matrix(batch["unit"])
-            planes = np.random.default_rng([seed, units.shape[1]]).standard_normal((units.shape[1], 62))
-            codes = ((units @ planes) > 0) @ (1 << np.arange(61, -1, -1, dtype=np.int64))
-            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["label"], batch["unit"], pa.array(codes, pa.int64())],
-                                             ["vec_id", "label", "unit", "code"])
+            for seed in seeds:
+                planes = np.random.default_rng([seed, units.shape[1]]).standard_normal((units.shape[1], 62))
+                codes = ((units @ planes) > 0) @ (1 << np.arange(61, -1, -1, dtype=np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(codes), seed, np.int32)), batch["vec_id"], batch["label"], batch["unit"],
+                     pa.array(codes, pa.int64())], ["seed", "vec_id", "label", "unit", "code"])
     return run
 
 
-def _closest(ids: np.ndarray, cosines: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Each row's closest others with at least the cosine ``least``."""
-    np.fill_diagonal(cosines, -1)
-    best = np.argsort(-cosines, axis=1)[:, :NEIGHBOURS]
-    found = np.take_along_axis(cosines, best, axis=1)
-    row, column = np.nonzero(found >= least)
-    yield ids[row], ids[best[row, column]], found[row, column]
+def _closest(ids: np.ndarray, cosines: np.ndarray, least: float, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each row's closest others with at least the cosine ``least``.
+
+    When duplicates fill a row's list, links that join all duplicates among the
+    rows follow, and each row's closest others that no duplicates join it to.
+    """
+    def best(cosines: np.ndarray) -> tuple[np.ndarray, ...]:
+        near = np.argsort(-cosines, axis=1)[:, :NEIGHBOURS]
+        found = np.take_along_axis(cosines, near, axis=1)
+        row, column = np.nonzero(found >= least)
+        return ids[row], ids[near[row, column]], found[row, column]
+
+    np.fill_diagonal(cosines, -2)
+    yield best(cosines)
+    linked = cosines >= threshold
+    if (linked.sum(axis=1) >= NEIGHBOURS).any():
+        group = np.arange(len(ids))
+        joins = []
+        for row, other in spanning_links(len(ids), lambda row, others: others[linked[row, others]]):
+            group[other] = group[row]
+            joins.append((row, other))
+        row, other = np.array(joins).T
+        yield ids[row], ids[other], cosines[row, other]
+        yield best(np.where(group[:, None] == group[None], -2, cosines))
 
 
 def _link_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
@@ -90,25 +115,26 @@ def _link_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
                                       ["a", "b", "cosine"])
 
 
-def _leaf_links(least: float):
+def _leaf_links(least: float, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, ("label",)):
+        for table, starts in whole_groups(batches, ("seed", "label")):
             ids, units = table["vec_id"].to_numpy(), _matrix(table["unit"])
             for begin, end in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)]):
                 found = []
                 for at in range(begin, max(end - LEAF_ROWS // 2, begin + 1), LEAF_ROWS // 2):
                     leaf = slice(at, min(at + LEAF_ROWS, end))
-                    found += _closest(ids[leaf], units[leaf] @ units[leaf].T, least)
+                    found += _closest(ids[leaf], units[leaf] @ units[leaf].T, least, threshold)
                 yield _link_batch(found)
     return run
 
 
-def _projected_links(units: DataFrame, seed: int, least: float) -> DataFrame:
+def _projected_links(units: DataFrame, seeds: range, least: float, threshold: float) -> DataFrame:
     """Close pairs among vectors next to each other in the order of their sign codes."""
     label = units.schema["label"].dataType.simpleString()
-    coded = units.mapInArrow(_signs(seed), f"vec_id long, label {label}, unit array<double>, code long")
-    return (coded.repartitionByRange("label", "code", "vec_id").sortWithinPartitions("label", "code", "vec_id")
-            .mapInArrow(_leaf_links(least), _LINKS))
+    coded = units.mapInArrow(_signs(seeds), f"seed int, vec_id long, label {label}, unit array<double>, code long")
+    order = ["seed", "label", "code", "vec_id"]
+    return (coded.repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInArrow(_leaf_links(least, threshold), _LINKS))
 
 
 def _compared(pairs: DataFrame, units: DataFrame) -> DataFrame:
@@ -120,27 +146,44 @@ def _compared(pairs: DataFrame, units: DataFrame) -> DataFrame:
             .select("a", "b", product.alias("cosine")))
 
 
-def _kept_neighbours(links: DataFrame) -> DataFrame:
-    """Each vector's closest neighbours from links in either direction."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")).distinct()
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).drop("rank")
+def _kept_neighbours(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each vector's closest neighbours inside and outside its group, from links in either direction."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))
+    both = both.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+    for end in ("a", "b"):
+        side = groups.select(F.col("vec_id").alias(end), F.col("component").alias(f"group_{end}"))
+        both = both.join(side, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    listed = Window.partitionBy("a", F.col("group_a") == F.col("group_b")).orderBy(F.desc("cosine"), "b")
+    return both.withColumn("rank", F.row_number().over(listed)).where(F.col("rank") <= NEIGHBOURS).drop("rank")
+
 
+def _groups(duplicates: DataFrame) -> DataFrame:
+    return components(duplicates.select("a", "b")).withColumnRenamed("node", "vec_id")
 
-def neighbour_graph(units: DataFrame, threshold: float, seeds: range, graph: DataFrame | None = None) -> DataFrame:
-    """Links ``a``, ``b``, ``cosine`` of each vector to its closest neighbours."""
+
+def linked_groups(units: DataFrame, threshold: float, seeds: range,
+                  known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Links ``a``, ``b``, ``cosine`` between close vectors, and the groups that duplicates form.
+
+    ``known`` holds links of an earlier search. Every duplicate that was found
+    counts for the groups; the neighbour lists only guide the search.
+    """
     least = max(-1.0, 2 * threshold ** 2 - 1)
-    for seed in seeds:
-        links = _projected_links(units, seed, least)
-        graph = links if graph is None else graph.unionByName(links)
-    graph = stage_table(_kept_neighbours(graph), "neighbours")
+    links = stage_table(_projected_links(units, seeds, least, threshold), "links")
+    links = links if known is None else links.unionByName(known)
+    duplicates = links.where(F.col("cosine") >= threshold)
+    groups = _groups(duplicates)
     for _ in range(ROUNDS):
-        onward = graph.select(F.col("a").alias("via"), F.col("b").alias("c"))
-        pairs = (graph.select("a", F.col("b").alias("via")).join(onward, "via").where("a < c")
-                 .select("a", F.col("c").alias("b")).distinct().join(graph.select("a", "b"), ["a", "b"], "left_anti"))
-        closer = _compared(pairs, units).where(F.col("cosine") >= least)
-        graph = stage_table(_kept_neighbours(graph.unionByName(closer)), "neighbours")
-    return graph
+        graph = stage_table(_kept_neighbours(links, groups), "neighbours")
+        onward = graph.select(F.col("a").alias("via"), F.col("b").alias("c"), F.col("group_b").alias("group_c"))
+        # Members of one group need no comparison: their links are counted later.
+        pairs = (graph.select("a", "group_a", F.col("b").alias("via")).join(onward, "via").where("group_a <> group_c")
+                 .select(F.least("a", "c").alias("a"), F.greatest("a", "c").alias("b")).distinct()
+                 .join(graph.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
+        closer = stage_table(_compared(pairs, units).where(F.col("cosine") >= least), "closer")
+        duplicates = duplicates.unionByName(closer.where(F.col("cosine") >= threshold))
+        links = graph.select("a", "b", "cosine").unionByName(closer)
+    return links.unionByName(duplicates), _groups(duplicates)
 
 
 def _group_counts(threshold: float):
@@ -148,7 +191,7 @@ def _group_counts(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ("component", "_left", "_right")):
             ids, units = table["vec_id"].to_numpy(), _matrix(table["unit"])
-            own, near = table["own"].to_numpy(), table["near"].to_numpy()
+            own, near, copies = (table[c].to_numpy() for c in ("own", "near", "copies"))
             left, right = table["_left"].to_numpy(), table["_right"].to_numpy()
             counts = np.zeros(len(ids), np.int64)
             for begin, end in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)]):
@@ -164,14 +207,17 @@ def _group_counts(threshold: float):
                     home = np.where(own[part] == 0, 1, 0)
                     other = np.where(own[part][far] == left[begin], right[begin], left[begin])
                     linked &= ~same | (other == home[far])[:, None]
-                counts[part][far] = linked.sum(axis=1)
-                counts[part] += np.where(near[part], linked.sum(axis=0), 0)
+                counts[part][far] = linked @ copies[part]
+                counts[part] += np.where(near[part], copies[part][far] @ linked, 0)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts)], ["vec_id", "links"])
     return run
 
 
 def link_counts(units: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """``vec_id``, ``n_links`` for the members of groups (``vec_id``, ``component``)."""
+    """``vec_id``, ``n_links`` for the members of groups (``vec_id``, ``component``).
+
+    Counted are the copies of all linked members, without the member's own.
+    """
     sizes = stage_table(groups.groupBy("component").agg(F.count(F.lit(1)).alias("_size")), "group-sizes")
     first = units.select(F.col("vec_id").alias("component"), F.col("unit").alias("first"))
     members = groups.join(sizes, "component").join(units, "vec_id").join(
@@ -180,16 +226,18 @@ def link_counts(units: DataFrame, groups: DataFrame, threshold: float) -> DataFr
     half = math.cos(math.acos(threshold) / 2) + 1e-9
     blocks = F.ceil(F.col("_size") / F.lit(GROUP_BLOCK)).cast("int")
     members = stage_table(members.select(
-        "vec_id", "component", "_size", "unit", (cosine >= half).alias("near"),
+        "vec_id", "component", "_size", "unit", "copies", (cosine >= half).alias("near"),
         F.pmod(F.xxhash64("vec_id"), blocks).cast("int").alias("own")), "members")
-    near = stage_table(members.where("near").groupBy("component").agg(F.count(F.lit(1)).alias("n_near")), "near")
+    near = stage_table(members.where("near").groupBy("component").agg(
+        F.count(F.lit(1)).alias("n_near"), F.sum("copies").alias("near_copies")), "near")
     # Groups whose members all lie close together need no comparison at all.
     open_groups = near.join(sizes, "component").where("n_near < _size").select("component")
     compared = in_blocks(members.join(stage_table(open_groups, "open-groups"), "component"),
                          "component", "_size", "vec_id", GROUP_BLOCK).mapInArrow(
         _group_counts(threshold), "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
-    return (members.select("vec_id", "component", "near").join(near, "component").join(compared, "vec_id", "left")
-            .select("vec_id", (F.coalesce("links", F.lit(0)) + F.when(F.col("near"), F.col("n_near") - 1).otherwise(0))
+    return (members.select("vec_id", "component", "near", "copies").join(near, "component").join(compared, "vec_id", "left")
+            .select("vec_id", (F.coalesce("links", F.lit(0)) + F.when(
+                F.col("near"), F.col("near_copies") - F.col("copies")).otherwise(0))
                     .alias("n_links")))
 
 
@@ -230,17 +278,24 @@ def duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFra
     are ignored. Rows that :func:`unit_vectors` leaves out are alone. Vectors
     of one label must have the same length.
     """
-    units = stage_table(unit_vectors(embeddings), "unit-vectors")
-    graph, tried = None, 0
+    vectors = stage_table(unit_vectors(embeddings), "unit-vectors")
+    units = stage_table(merged_copies(vectors), "distinct-vectors")
+    links, tried = None, 0
     while True:
-        graph = neighbour_graph(units, threshold, range(tried, tried + PROJECTIONS), graph)
+        links, groups = linked_groups(units, threshold, range(tried, tried + PROJECTIONS), links)
         tried += PROJECTIONS
-        groups = components(graph.where(F.col("cosine") >= threshold).select("a", "b")).withColumnRenamed("node", "vec_id")
         if tried >= 8 * PROJECTIONS or audited_recall(units, groups, threshold) >= LEAST_RECALL:
             break
     counts = stage_table(link_counts(units, groups, threshold), "link-counts")
+    repeated = units.where("copies > 1").select("label", "unit", F.col("vec_id").alias("first"), "copies")
+    firsts = vectors.join(repeated, ["label", "unit"], "left").select(
+        "vec_id", F.coalesce("first", "vec_id").alias("first"), F.coalesce("copies", F.lit(1)).alias("copies"))
+    found = firsts.join(groups.withColumnRenamed("vec_id", "first"), "first", "left").join(
+        counts.withColumnRenamed("vec_id", "first"), "first", "left").select(
+        "vec_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "first").alias("component"))
     everyone = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
-    return (everyone.join(groups, "vec_id", "left").join(counts, "vec_id", "left")
+    return (everyone.join(found, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -127,3 +127,14 @@ def test_vector_duplicates_match_comparison_of_all_pairs(spark, monkeypatch):
         (int(linked[i].sum()) - 1, int(group[i])) for i in range(len(rows))]
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, *_ in odd)
     assert vector_dedup.duplicate_vectors(frame.where("false")).count() == 0
+
+
+def test_links_between_large_groups_of_close_copies(spark):
+    rng = np.random.default_rng(7)
+    first, other = np.linalg.qr(rng.standard_normal((32, 2)))[0].T
+    second = 0.95 * first + np.sqrt(1 - 0.95 ** 2) * other
+    vectors = [centre + 0.001 * rng.standard_normal(32) for centre in (first, second) for _ in range(20)]
+    rows = [(i, v.tolist(), 0) for i, v in enumerate([*vectors, vectors[0], vectors[0], -first, -first])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_dedup.duplicate_vectors(frame).collect()}
+    assert found == {**{i: (41, 0) for i in range(42)}, 42: (1, 42), 43: (1, 42)}
