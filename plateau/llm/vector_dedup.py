@@ -12,8 +12,14 @@ members of the vector's own group, so each vector has a second list for vectors
 outside it, and links between groups join them whatever the lists hold. Within
 a group all links are counted: vectors within half the duplicate angle of the
 group's first one are known to be duplicates of each other, all others are
-compared in blocks. Recall is audited on a sample of vectors compared with all
-others; while it is too low, more projections and rounds follow.
+compared in blocks.
+
+A pair without other neighbours is found by the projections alone, so their
+number follows the rows per label. Recall is audited on vectors compared with
+all others, until enough of them have few duplicates: members of large groups
+are easily found and say nothing about small ones. While recall is too low, more
+projections and rounds follow. No vector is audited twice and duplicates that an
+audit finds are kept, so the search ends at the latest when all pairs are compared.
 """
 
 from __future__ import annotations
@@ -34,8 +40,11 @@ NEIGHBOURS = 10
 PROJECTIONS = 6
 LEAF_ROWS = 96
 ROUNDS = 2
-AUDITED = 256
-LEAST_RECALL = 0.95
+PAIR_RECALL = 0.999
+AUDITED = 4096
+AUDITED_SMALL = 200
+AUDIT_BLOCK = 1024
+LEAST_RECALL = 0.99
 GROUP_BLOCK = 1024
 _LINKS = "a long, b long, cosine double"
 
@@ -115,6 +124,17 @@ def _link_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
                                       ["a", "b", "cosine"])
 
 
+def projection_sets(label_rows: int, threshold: float) -> int:
+    """Sets of projections that find a pair at the ``threshold`` with the probability ``PAIR_RECALL``.
+
+    A pair meets in a leaf when its codes share the leading bits that narrow
+    the ``label_rows`` vectors of its label down to half a leaf.
+    """
+    same_sign = 1 - math.acos(threshold) / math.pi
+    met = same_sign ** math.log2(max(2 * label_rows / LEAF_ROWS, 2))
+    return max(PROJECTIONS, math.ceil(math.log(1 - PAIR_RECALL) / math.log(1 - met)))
+
+
 def _leaf_links(least: float, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ("seed", "label")):
@@ -241,31 +261,57 @@ def link_counts(units: DataFrame, groups: DataFrame, threshold: float) -> DataFr
                     .alias("n_links")))
 
 
-def audited_recall(units: DataFrame, groups: DataFrame, threshold: float) -> float:
-    """Share of a sample's true duplicates that ended up in the same group.
-
-    The sample holds the ``AUDITED`` vectors with the smallest hashes; it is
-    compared with all vectors. 1.0 when the sample has no duplicates.
-    """
-    sample = units.orderBy(F.xxhash64("vec_id")).limit(AUDITED).toPandas()
-    if not len(sample):
-        return 1.0
-    ids, labels, known = sample["vec_id"].to_numpy(), sample["label"].to_numpy(), np.stack(sample["unit"])
+def _audit(sample: pa.Table, threshold: float):
+    """Duplicates of sampled vectors: a link to each group that holds some, and their number ``n``."""
+    ids, labels, groups = (sample[c].to_numpy() for c in ("vec_id", "label", "component"))
+    known = _matrix(sample["unit"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for at in range(0, whole.num_rows, AUDIT_BLOCK):
+                batch = whole.slice(at, AUDIT_BLOCK)
+                others, other_labels, other_groups = (
+                    batch[c].to_numpy(zero_copy_only=False) for c in ("vec_id", "label", "component"))
                 cosines = known @ _matrix(batch["unit"]).T
-                same = labels[:, None] == np.array(batch["label"].to_pylist())[None]
-                row, column = np.nonzero(same & (cosines >= threshold))
-                others = batch["vec_id"].to_numpy()[column]
-                yield _link_batch([(ids[row], others, cosines[row, column])])
+                row, column = np.nonzero(cosines >= threshold)
+                true = (labels[row] == other_labels[column]) & (ids[row] != others[column])
+                row, column = row[true], column[true]
+                if not len(row):
+                    continue
+                _, first, n = np.unique(np.stack([row, other_groups[column]]), axis=1, return_index=True, return_counts=True)
+                row, column = row[first], column[first]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[row]), pa.array(others[column]), pa.array(cosines[row, column]), pa.array(n, pa.int64()),
+                     pa.array(groups[row] == other_groups[column])], ["a", "b", "cosine", "n", "joined"])
+    return run
 
-    side = groups.select(F.col("vec_id").alias("b"), F.col("component").alias("component_b"))
-    true = units.mapInArrow(run, _LINKS).where("a <> b")
-    found = true.join(groups.withColumnRenamed("vec_id", "a"), "a", "left").join(side, "b", "left")
-    total, joined = found.agg(F.count(F.lit(1)), F.count_if(F.col("component") == F.col("component_b"))).first()
-    return joined / total if total else 1.0
+
+def audited_recall(units: DataFrame, groups: DataFrame, threshold: float, parts: int,
+                   part: int = 0) -> tuple[float, int, list[DataFrame]]:
+    """Share of their duplicates that audited vectors have in their group, on average.
+
+    The vectors are dealt into ``parts``, which are compared with all vectors
+    one after the other from ``part`` on, until ``AUDITED_SMALL`` vectors with
+    at most ``NEIGHBOURS`` duplicates were met. Returned are the lower of the
+    shares among those and among all, the next part, and the links between groups.
+    """
+    members = stage_table(units.join(groups, "vec_id", "left").select(
+        "vec_id", "label", "unit", F.coalesce("component", "vec_id").alias("component")), "audited")
+    missed, total, small = [], np.zeros(2), np.zeros(2)
+    while part < parts and small[0] < AUDITED_SMALL:
+        sample = members.where(F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == part).toArrow()
+        part += 1
+        if not sample.num_rows:
+            continue
+        found = stage_table(members.mapInArrow(_audit(sample, threshold), f"{_LINKS}, n long, joined boolean"), "audit")
+        share = (F.sum(F.when(F.col("joined"), F.col("n")).otherwise(0)) / F.sum("n")).alias("share")
+        few = F.col("n") <= NEIGHBOURS
+        sums = found.groupBy("a").agg(share, F.sum("n").alias("n")).agg(
+            F.count("share"), F.sum("share"), F.count_if(few), F.sum(F.when(few, F.col("share")))).first()
+        total += [sums[0], sums[1] or 0]
+        small += [sums[2], sums[3] or 0]
+        missed.append(found.where("NOT joined").select("a", "b", "cosine"))
+    return min(found / count if count else 1.0 for count, found in (total, small)), part, missed
 
 
 def duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -280,12 +326,20 @@ def duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93) -> DataFra
     """
     vectors = stage_table(unit_vectors(embeddings), "unit-vectors")
     units = stage_table(merged_copies(vectors), "distinct-vectors")
-    links, tried = None, 0
+    rows, label_rows = units.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
+    parts = math.ceil((rows or 0) / AUDITED)
+    links, tried, part = None, 0, 0
+    sets = projection_sets(label_rows or 0, threshold)
     while True:
-        links, groups = linked_groups(units, threshold, range(tried, tried + PROJECTIONS), links)
-        tried += PROJECTIONS
-        if tried >= 8 * PROJECTIONS or audited_recall(units, groups, threshold) >= LEAST_RECALL:
+        links, groups = linked_groups(units, threshold, range(tried, sets), links)
+        recall, part, missed = audited_recall(units, groups, threshold, parts, part)
+        for found in missed:
+            links = links.unionByName(found)
+        if recall >= LEAST_RECALL or part == parts:
             break
+        tried, sets = sets, 2 * sets
+    if recall < 1:
+        groups = _groups(links.where(F.col("cosine") >= threshold))
     counts = stage_table(link_counts(units, groups, threshold), "link-counts")
     repeated = units.where("copies > 1").select("label", "unit", F.col("vec_id").alias("first"), "copies")
     firsts = vectors.join(repeated, ["label", "unit"], "left").select(

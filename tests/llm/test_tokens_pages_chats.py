@@ -138,3 +138,30 @@ def test_links_between_large_groups_of_close_copies(spark):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_dedup.duplicate_vectors(frame).collect()}
     assert found == {**{i: (41, 0) for i in range(42)}, 42: (1, 42), 43: (1, 42)}
+
+
+def test_isolated_pairs_are_found_beside_a_large_group(spark):
+    rng = np.random.default_rng(8)
+    def units(rows):
+        vectors = rng.standard_normal((rows, 48))
+        return vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    first, noise = units(3000), units(3000)
+    noise -= (noise * first).sum(axis=1)[:, None] * first
+    second = 0.935 * first + np.sqrt(1 - 0.935 ** 2) * noise / np.linalg.norm(noise, axis=1)[:, None]
+    vectors = np.concatenate([first, second, units(1) + 0.01 * units(400)])
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["component_id"] for r in vector_dedup.duplicate_vectors(frame).collect()}
+    assert sum(found[3000 + i] == i for i in range(3000)) >= 2990
+    assert {found[i] for i in range(6000, 6400)} == {6000}
+
+
+def test_audit_counts_vectors_not_links(spark):
+    vectors = np.repeat(np.eye(30), 2, axis=0).tolist() + [[1.0] * 30] * 40
+    units = vector_dedup.unit_vectors(spark.createDataFrame(
+        [(i, v, "x") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string"))
+    groups = spark.createDataFrame([(i, 60) for i in range(60, 100)], "vec_id long, component long")
+    recall, part, missed = vector_dedup.audited_recall(units, groups, 0.93, parts=1)
+    assert (recall, part) == (0, 1) and {tuple(sorted(r[:2])) for r in missed[0].collect()} == {
+        (i, i + 1) for i in range(0, 60, 2)}
+    assert vector_dedup.projection_sets(1_000_000, 0.93) > 2 * vector_dedup.projection_sets(10_000, 0.93)
