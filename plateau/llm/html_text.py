@@ -2,9 +2,11 @@
 
 Every block of text passes points for its length and its commas to the elements
 around it, fewer the further out they are. An element's points are discounted
-by the share of its text that is in links. The best element holds the article;
-elements beside it stay when they score in its range. Scripts, forms and
-elements that their tag, role, class or id marks as page furniture never count.
+by the share of its text that is in links. The best element holds the article.
+When it lies inside an ``article`` or ``main`` element, all of the outermost one
+stays; on other pages, elements beside it stay when they score in its range.
+Scripts, forms and elements that their tag, role, class or id marks as page
+furniture never count.
 """
 
 from __future__ import annotations
@@ -155,6 +157,11 @@ def main_text(html: str) -> str:
         return element.points * (1 - element.linked / max(element.chars, 1)) * (1.5 if element.tag in ARTICLE else 1)
 
     best = max(scored.values(), key=score)
+    node = best
+    while node is not None:
+        if node.tag in ARTICLE:
+            best = node
+        node = node.parent
     least = max(score(best) / 5, 2.0)
 
     def belongs(element: _Element) -> bool:

@@ -76,6 +76,14 @@ def test_main_text_of_a_page():
     assert html_text.main_text("<nav>x</nav>") == "" and html_text.main_text("plain") == "plain"
 
 
+def test_an_article_stays_whole():
+    body = "".join(f"<p>Paragraph {i}, {'with many words, ' * 20}end.</p>" for i in range(4))
+    page = (f"<nav>Menu</nav><main><h1>Title</h1><article><p>Intro</p><div class='entry'>{body}</div>"
+            "<div class='share'>Share</div><p>Last line.</p></article></main><p>Beside</p>")
+    lines = html_text.main_text(page).split("\n")
+    assert lines[:2] == ["Title", "Intro"] and lines[-1] == "Last line." and len(lines) == 7
+
+
 def test_repair_costs_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(chat_format, "BLOCK_TURNS", 3)
     roles = ["user", "user", "Assistant ", None, "tool", "assistant", "assistant", "system", "user"]
