@@ -12,8 +12,9 @@ below means such a piece.
 2. The lines of a pair are aligned by patience diff: lines unique to either
    side anchor the alignment in their longest common order, and matches grow
    from the anchors. Aligned blocks of at least ``min_words`` words go from the
-   later document. What is left is aligned again until no such block remains,
-   which also finds passages that changed places.
+   later document. What is left is aligned again, which also finds passages that
+   changed places. Short shared lines in another order can lead the alignment
+   past a passage, so it ends only when the two share no run any more.
 
 Runs pair a document with one other, not with all that share the passage, and
 only line hashes are shuffled for the alignment. Both sides of every join grow
@@ -88,17 +89,51 @@ def aligned_blocks(left: Sequence[int], right: Sequence[int]) -> list[tuple[int,
     return sorted(blocks)
 
 
+def _run_spans(lengths: Sequence[int], min_words: int) -> Iterator[tuple[int, int]]:
+    """The shortest stretch of ``min_words`` words from each line on, as start and end."""
+    end, total = 0, 0
+    for start in range(len(lengths)):
+        while end < len(lengths) and total < min_words:
+            total += lengths[end]
+            end += 1
+        if total < min_words:
+            return
+        yield start, end
+        total -= lengths[start]
+
+
+def _shared_runs(left: Sequence[int], lengths: Sequence[int], right: Sequence[int], min_words: int) -> set[int]:
+    """Places in ``left`` of all common blocks of at least ``min_words`` words."""
+    words = dict(zip(left, lengths))
+    # A line that only the right side has ends a run, which then matches nothing.
+    right_lengths = [words.get(line, min_words) for line in right]
+    found: set[int] = set()
+    # Runs that start at a line miss the end of a block; runs that end at a line have it.
+    for step in (1, -1):
+        lines, others, places = left[::step], right[::step], range(len(left))[::step]
+        runs = {tuple(others[a:b]) for a, b in _run_spans(right_lengths[::step], min_words)}
+        for a, b in _run_spans(lengths[::step], min_words):
+            if tuple(lines[a:b]) in runs:
+                found.update(places[a:b])
+    return found
+
+
 def repeated_lines(later: Sequence[int], lengths: Sequence[int], earlier: Sequence[int],
                    min_words: int) -> list[int]:
-    """Places of lines of ``later`` in aligned blocks of at least ``min_words`` words."""
+    """Places of lines of ``later`` in common blocks of at least ``min_words`` words."""
     dropped: set[int] = set()
+    known = set(earlier)
     while True:
         kept = [i for i in range(len(later)) if i not in dropped]
-        found = set()
-        for start, _, count in aligned_blocks([later[i] for i in kept], earlier):
+        if sum(lengths[i] for i in kept if later[i] in known) < min_words:
+            return sorted(dropped)
+        left, found = [later[i] for i in kept], set()
+        for start, _, count in aligned_blocks(left, earlier):
             places = kept[start:start + count]
             if sum(lengths[i] for i in places) >= min_words:
                 found.update(places)
+        if not found:
+            found = {kept[i] for i in _shared_runs(left, [lengths[i] for i in kept], earlier, min_words)}
         if not found:
             return sorted(dropped)
         dropped |= found
@@ -131,16 +166,7 @@ def _runs(min_words: int):
         for batch in batches:
             found = []
             for lines, lengths in zip(batch["lines"].to_pylist(), batch["lengths"].to_pylist()):
-                runs, end, total = set(), 0, 0
-                for start in range(len(lines or ())):
-                    while end < len(lines) and total < min_words:
-                        total += lengths[end]
-                        end += 1
-                    if total < min_words:
-                        break
-                    runs.add(hash(tuple(lines[start:end])))
-                    total -= lengths[start]
-                found.append(list(runs))
+                found.append(list({hash(tuple(lines[a:b])) for a, b in _run_spans(lengths or (), min_words)}))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))],
                                              ["doc_id", "runs"])
     return run

@@ -159,6 +159,22 @@ def test_passages_inside_paragraphs_leave_the_later_document(spark):
     assert found == {1: rows[0][1], 2: "Own start here. Own end there.", 3: "Wrapped.\nLast.", 4: rows[3][1]}
 
 
+def test_short_shared_lines_do_not_hide_a_passage():
+    assert line_dedup.repeated_lines([1, 2], [60, 3], [2, 1], 50) == [0]
+    rng = random.Random(9)
+    for _ in range(300):
+        # Blocks of lines 100, 101, ... of 20 words each among short lines in any order.
+        passage, short = list(range(100, 100 + rng.randrange(3, 6))), list(range(rng.randrange(1, 10)))
+        sides = []
+        for _ in range(2):
+            rng.shuffle(short)
+            at = rng.randrange(len(short) + 1)
+            sides.append(short[:at] + passage + short[at:])
+        later, earlier = sides
+        found = line_dedup.repeated_lines(later, [20 if line >= 100 else 2 for line in later], earlier, 50)
+        assert {later[i] for i in found} >= set(passage)
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = frame(spark, [(1, "a", "b")]).where("false")
     assert ngram_join.similar_documents(empty).count() == 0
