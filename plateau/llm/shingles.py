@@ -32,10 +32,11 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _byte_values() -> np.ndarray:
-    """A random-looking value per byte; 0 for separators, equal for A-Z and a-z."""
+def _byte_values(fold: bool) -> np.ndarray:
+    """A random-looking value per byte; 0 for separators, equal for A-Z and a-z with ``fold``."""
     codes = np.arange(256, dtype=np.uint64)
-    codes[65:91] += np.uint64(32)
+    if fold:
+        codes[65:91] += np.uint64(32)
     values = mix64(codes + np.uint64(0xA5A5A5A5))
     values[list(SEPARATORS)] = 0
     return values
@@ -51,16 +52,17 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return run(_BASE), run(_INVERSE)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, starts: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in a byte buffer of texts, and each text's first word.
 
     ``starts`` holds the texts' offsets in ``data`` and its end. The second
-    result has one entry more than there are texts.
+    result has one entry more than there are texts. Without ``fold``, A-Z and
+    a-z are different letters.
     """
     size = len(data)
     if not size:
         return np.empty(0, np.uint64), np.zeros(len(starts), np.int64)
-    values = _byte_values()[data]
+    values = _byte_values(fold)[data]
     in_word = np.zeros(size + 1, dtype=bool)
     in_word[:size] = values != 0
     text_start = np.zeros(size + 1, dtype=bool)
