@@ -141,7 +141,7 @@ def _cut(width: int):
 
 def _in_several(rows: DataFrame) -> DataFrame:
     """By document, its hashes that other documents have (``shared``) and earlier ones (``repeated``)."""
-    hashes = rows.select("doc_id", F.explode("hashes").alias("hash"))
+    hashes = rows.select("doc_id", F.explode(F.array_distinct("hashes")).alias("hash"))
     ends = hashes.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     return hashes.join(ends.hint("merge"), "hash").groupBy("doc_id").agg(
         F.collect_set("hash").alias("shared"), F.collect_set(F.when(F.col("first") < F.col("doc_id"), F.col("hash"))).alias("repeated"))
