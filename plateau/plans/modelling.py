@@ -18,7 +18,7 @@ from plateau.operators import selection
 from plateau.operators.panel import PANEL_COLUMNS
 from plateau.plans.panel import study
 from plateau.plans.profiling import imputed_panel
-from plateau.session import output_dir, path_exists, source_signature
+from plateau.session import job_dir, new_run, output_dir, publish_run, published_run, source_signature
 from plateau.sources import tables
 from plateau.spec import DEFAULT, StudySpec
 
@@ -127,28 +127,25 @@ def _source_tables(source_dir: str) -> list[str]:
     return [tables.table_path(source_dir, name) for name in ("meet_entries", "class_rules")]
 
 
+def job_signature(spark: SparkSession, source_dir: str, settings: str) -> str:
+    """What a job's output depends on: source files, library version, study constants, settings."""
+    return ":".join([source_signature(spark, _source_tables(source_dir)), plateau.__version__, settings,
+                     repr(DEFAULT)])
+
+
 def _current_outputs(spark: SparkSession, source_dir: str, job: str, run, rerun: bool,
                      names: tuple[str, ...], settings: str = "") -> dict[str, str]:
     """Outputs of ``job`` for ``source_dir``, rebuilt by ``run(out_dir)`` unless a
-    previous run used the same, unchanged source files. The signature is set
-    to pending before a run and to the source signature after it, so an
-    interrupted run is never taken for a finished one. The signature also
-    covers the library version, the study's constants and the job's settings."""
-    out = output_dir(spark, job, source_dir)
-    signature_path = os.path.join(out, "source_signature")
-    current = ":".join([source_signature(spark, _source_tables(source_dir)), job,
-                        plateau.__version__, settings, repr(DEFAULT)])
-    if not rerun and path_exists(spark, signature_path):
-        stored = spark.read.text(signature_path).first()
-        if stored is not None and stored[0] == current:
-            return {name: os.path.join(out, name) for name in names}
-    def mark(value: str) -> None:
-        spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode(
-            "overwrite").text(signature_path)
-
-    mark("pending")
+    previous run used the same, unchanged source files and settings. Each run
+    writes a folder of its own and is published when finished, so jobs may run
+    at the same time and an interrupted run is never taken for a finished one."""
+    folder, current = job_dir(spark, job, source_dir), job_signature(spark, source_dir, settings)
+    out = None if rerun else published_run(spark, folder, current)
+    if out:
+        return {name: os.path.join(out, name) for name in names}
+    out = new_run(folder)
     paths = run(out)
-    mark(current)
+    publish_run(spark, out, current)
     return paths
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import tempfile
+import time
 import uuid
 import weakref
 
@@ -69,12 +70,11 @@ def shared_dir(spark: SparkSession) -> str:
     return configured
 
 
-def output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
-    """A stable folder for one job's tables and models over one source folder.
+def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The stable folder of one job over one source folder, which holds its runs.
 
     It lies under ``spark.plateau.outputDir``, or under the SQL warehouse when
-    that is not set, so that later sessions find what earlier ones wrote;
-    reruns over the same source overwrite it.
+    that is not set, so that later sessions find what earlier ones wrote.
     """
     root = (spark.conf.get(OUTPUT_DIR_SETTING, None)
             or posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "plateau-jobs"))
@@ -83,6 +83,41 @@ def output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     return posixpath.join(root, job, tag)
 
 
+def new_run(folder: str) -> str:
+    """A folder of its own for one run of a job, named so that later runs sort last.
+
+    Runs at the same time never share files, and readers of an earlier run keep
+    theirs. Old runs are left to whoever keeps the output folder.
+    """
+    return posixpath.join(folder, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """A new run folder of ``job`` over ``source_dir``."""
+    return new_run(job_dir(spark, job, source_dir))
+
+
+def publish_run(spark: SparkSession, run_dir: str, signature: str) -> None:
+    """Mark a run as finished and made from what ``signature`` describes.
+
+    The mark is an empty file whose name says it all, so it appears at once or not at all.
+    """
+    folder, name = posixpath.split(run_dir)
+    marker, fs = _hadoop_path(spark, posixpath.join(
+        folder, "finished", f"{name}.{hashlib.sha1(signature.encode()).hexdigest()}"))
+    fs.create(marker).close()
+
+
+def published_run(spark: SparkSession, folder: str, signature: str) -> str | None:
+    """The latest finished run in a job's folder with this signature, if there is one."""
+    finished, fs = _hadoop_path(spark, posixpath.join(folder, "finished"))
+    if not fs.exists(finished):
+        return None
+    names = (status.getPath().getName().rpartition(".") for status in fs.listStatus(finished))
+    runs = [name for name, _, made_from in names if made_from == hashlib.sha1(signature.encode()).hexdigest()]
+    return posixpath.join(folder, max(runs)) if runs else None
+
+
 def stage_table(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 

@@ -65,3 +65,24 @@ def test_job_outputs_are_reused_only_while_current(spark):
     os.utime(rules, (os.path.getatime(rules), os.path.getmtime(rules) + 10))
     outputs(settings="b")
     assert len(runs) == 4
+
+
+def test_jobs_at_the_same_time_keep_their_files(spark):
+    """Two fits run side by side while a reader holds the tables of an earlier one."""
+    from concurrent.futures import ThreadPoolExecutor
+    from plateau.operators.model import BoostingParams
+    from plateau.plans import modelling
+    source = os.path.join(data_root(), "sf0.001")
+
+    def fit(_=None):
+        return modelling._current_outputs(
+            spark, source, "side_by_side", lambda out: modelling.run_fit_job(
+                spark, source, out, BoostingParams(max_rounds=2, max_depth=2)), True, ("holdout_scores",))
+
+    earlier = spark.read.parquet(fit()["holdout_scores"])
+    with ThreadPoolExecutor(2) as pool:
+        paths = list(pool.map(fit, range(2)))
+    scores = [spark.read.parquet(p["holdout_scores"]) for p in paths]
+    assert paths[0] != paths[1] and scores[0].count() == scores[1].count() == earlier.count() > 0
+    assert modelling._current_outputs(spark, source, "side_by_side", None, False, ("holdout_scores",))[
+        "holdout_scores"] in {p["holdout_scores"] for p in paths}
