@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from plateau.functions import (class_to_number, count_positive, failed_any_lift,
                                flag_in, safe_divide, sex_code, year_end)
 from plateau.operators.sequence import ordered_scan
+from plateau.session import stage_table
+from plateau.sources.lookups import checked_broadcast
 from plateau.spec import ATTEMPTS, BEST_OF_THREE, DEFAULT, StudySpec
 
 ENTITY = "lifter_name"
@@ -114,23 +116,24 @@ def event_features(cleaned: DataFrame, facts: DataFrame, spec: StudySpec = DEFAU
 def _primary_federation(events: DataFrame) -> DataFrame:
     """Per lifter and year, the most frequent federation; earliest first use wins."""
     counts = events.groupBy(ENTITY, "year", "federation").agg(
-        F.count(F.lit(1)).alias("uses"), F.min("pos").alias("first_pos"))
-    pick = F.min_by(F.col("federation"), F.struct(-F.col("uses"), F.col("first_pos")))
+        F.count(F.lit(1)).alias("uses"), F.min(F.struct("meet_date", "entry_id")).alias("first_use"))
+    pick = F.min_by(F.col("federation"), F.struct(-F.col("uses"), F.col("first_use")))
     return counts.groupBy(ENTITY, "year").agg(pick.alias("primary_federation"))
 
 
 def federation_share(events: DataFrame) -> DataFrame:
     """``primary_federation`` and the share of the year's panel rows with it.
 
-    The shares come from a per (year, federation) aggregate, which is small
-    and is joined back (adaptive execution broadcasts it).
+    ``events`` may be the cleaned entries or the event table. The shares, one row
+    per year and federation, are broadcast once their number is known to be small,
+    so a federation with most of the lifters doesn't fill one task.
     """
-    primary = _primary_federation(events)
+    primary = stage_table(_primary_federation(events), "primary-federations")
     per_fed = primary.groupBy("year", "primary_federation").agg(F.count(F.lit(1)).alias("n"))
     share = per_fed.withColumn(
         "federation_proportion",
         F.col("n") / F.sum("n").over(Window.partitionBy("year"))).drop("n")
-    return primary.join(share, ["year", "primary_federation"], "left")
+    return primary.join(checked_broadcast(share), ["year", "primary_federation"], "left")
 
 
 def with_activity_columns(yearly: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:

@@ -15,6 +15,9 @@ three bounded steps:
    carries the days on. It sees one row per day, however many events there are
    and however scattered their ids. The carried values are joined back to the
    events on the block key.
+
+The block summaries are written as a table, since they are read twice and events
+should not be summed up twice.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plateau.session import stage_table
+
 _BLOCK = "_scan_block"
 
 
@@ -67,7 +72,7 @@ def ordered_scan(events: DataFrame, entity: str, date: str, row_id: str,
         F.first(F.when(F.col("_rn") == F.col("_n") - 1, lag_struct), ignorenulls=True).alias("_last2"),
         *[F.max(c).alias(f"_bm_{c}") for c in max_cols])
 
-    blocks = _carried(summary, [entity, date], _BLOCK, max_cols, "_b")
+    blocks = stage_table(_carried(summary, [entity, date], _BLOCK, max_cols, "_b"), "scan-blocks")
     days = _carried(day_summaries(blocks, entity, date, max_cols), [entity], date, max_cols, "_d")
     if entity_attrs is not None:
         days = days.join(entity_attrs, entity, "left")

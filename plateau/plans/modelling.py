@@ -20,6 +20,7 @@ from plateau.plans.panel import study
 from plateau.plans.profiling import imputed_panel
 from plateau.session import job_dir, new_run, output_dir, publish_run, published_run, source_signature
 from plateau.sources import tables
+from plateau.sources.lookups import lookup_table
 from plateau.spec import DEFAULT, StudySpec
 
 # The six features of the final churn model.
@@ -260,7 +261,7 @@ def _feature_curve(spark: SparkSession, train: DataFrame, valid: DataFrame,
                      metrics.get("roc_auc"), k == min(chosen, len(ranked))))
     schema = ("k int, features array<string>, added_feature string, accuracy double, "
               "precision double, recall double, f1 double, roc_auc double, chosen boolean")
-    return spark.createDataFrame(rows, schema)
+    return lookup_table(spark, rows, schema)
 
 
 def incremental_feature_curve(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,7 +282,7 @@ def compare_feature_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = [(name, len(feats), m.get("accuracy"), m.get("precision"), m.get("recall"),
              m.get("f1"), m.get("roc_auc"))
             for (name, feats), m in zip(variants.items(), results)]
-    return spark.createDataFrame(rows, "variant string, feature_count int, accuracy double, "
+    return lookup_table(spark, rows, "variant string, feature_count int, accuracy double, "
                                        "precision double, recall double, f1 double, roc_auc double")
 
 
@@ -297,7 +298,7 @@ def compare_training_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = [(name, rows_df.count(), m.get("accuracy"), m.get("precision"), m.get("recall"),
              m.get("f1"), m.get("roc_auc"))
             for (name, rows_df), m in zip(variants.items(), results)]
-    return spark.createDataFrame(rows, "variant string, train_rows bigint, accuracy double, "
+    return lookup_table(spark, rows, "variant string, train_rows bigint, accuracy double, "
                                        "precision double, recall double, f1 double, roc_auc double")
 
 

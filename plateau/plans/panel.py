@@ -178,7 +178,7 @@ def attempts_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def primary_federation_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main federation per lifter and year, and the share of lifters sharing it."""
-    return study(spark, source_dir).panel.select(
+    return panel.federation_share(study(spark, source_dir).cleaned).select(
         "lifter_name", "year", "primary_federation", "federation_proportion")
 
 

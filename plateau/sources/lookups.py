@@ -21,8 +21,8 @@ class DuplicateKeyError(ValueError):
     """A lookup that must be unique on its key repeats a key."""
 
 
-def lookup_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType) -> DataFrame:
-    """A table from literal rows, such as a hand-maintained list of classes."""
+def lookup_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
+    """A table from literal rows, such as the metrics of a few fitted models."""
     return spark.createDataFrame(list(rows), schema)
 
 
