@@ -27,11 +27,13 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateau.llm.text import WORD, has_word, let
+from plateau.llm.shingles import SEPARATORS, byte_chunks, mix64, span_hashes
+from plateau.llm.text import has_word, let
 from plateau.session import stage_table
 
 MIN_WORDS = 50
@@ -150,28 +152,102 @@ def _align(min_words: int):
     return run
 
 
-def _line_table(documents: DataFrame) -> DataFrame:
-    """Per document the hashes, word counts and places of its lines with words."""
-    lines = F.transform(F.split(F.col("text").cast("string"), LINE_END), lambda line, place: F.struct(
-        F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("length"), place.alias("place")))
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"),
-                             F.filter(lines, lambda line: line["length"] > 0).alias("_l"))
-            .select("doc_id", F.col("_l.line").alias("lines"), F.col("_l.length").alias("lengths"),
-                    F.col("_l.place").alias("places")))
+def _ends_with(data: np.ndarray, mark: str) -> np.ndarray:
+    """Whether each byte is the last one of ``mark``."""
+    found = np.ones(len(data), dtype=bool)
+    for back, byte in enumerate(reversed(mark.encode())):
+        found[:back] = False
+        found[back:] &= data[:len(data) - back] == byte
+    return found
+
 
+def line_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where the lines of a byte buffer of texts begin, as ``LINE_END`` cuts them.
 
-def _runs(min_words: int):
-    """Per document the distinct hashes of its runs of lines of ``min_words`` words."""
+    ``starts`` holds the texts' offsets and the end. The empty line after a last
+    line end is left out.
+    """
+    opens = np.zeros(len(data) + 1, dtype=bool)
+    stops = np.logical_or.reduce([_ends_with(data, mark) for mark in ".!?…"])
+    opens[2:] = ((data[1:] == 32) | (data[1:] == 9)) & stops[:-1]
+    # A blank that begins a text does not belong to the mark before it.
+    opens[np.minimum(starts + 1, len(data))] = False
+    opens[1:] |= np.logical_or.reduce([_ends_with(data, mark) for mark in "\n。！？"])
+    opens[starts] = True
+    return np.flatnonzero(opens[:-1])
+
+
+def _spans(data: np.ndarray, outside: bytes, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches without the bytes of ``outside`` at either end; empty where nothing is left."""
+    inner = np.ones(256, dtype=bool)
+    inner[list(outside)] = False
+    places = np.append(np.flatnonzero(inner[data]), len(data))
+    first, last = np.searchsorted(places, begin), np.searchsorted(places, end)
+    return np.where(last > first, places[first], begin), np.where(last > first, places[last - 1] + 1, begin)
+
+
+def _word_counts(data: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    inner = np.ones(256, dtype=bool)
+    inner[list(SEPARATORS)] = False
+    in_word = inner[data]
+    first = in_word.copy()
+    first[1:] &= ~in_word[:-1]
+    first[begin] = in_word[begin]
+    return np.add.reduceat(first.astype(np.int64), begin)
+
+
+def _run_hashes(lines: np.ndarray, lengths: np.ndarray, at: np.ndarray, min_words: int) -> Iterator[np.ndarray]:
+    """Per text the distinct hashes of its shortest runs of lines of ``min_words`` words.
+
+    ``at`` holds each text's first line and the end.
+    """
+    words = np.concatenate([[0], np.cumsum(lengths)])
+    ends = np.searchsorted(words, words[:-1] + min_words)
+    # A run's hash is a polynomial over its lines, built line by line for all runs at once.
+    hashes, open_runs, step = np.zeros(len(lines), np.uint64), np.arange(len(lines)), 0
+    open_runs = open_runs[ends <= np.repeat(at[1:], np.diff(at))]
+    complete = np.zeros(len(lines), dtype=bool)
+    complete[open_runs] = True
+    while len(open_runs):
+        hashes[open_runs] = mix64(hashes[open_runs] * np.uint64(31) + lines[open_runs + step])
+        step += 1
+        open_runs = open_runs[open_runs + step < ends[open_runs]]
+    for begin, end in zip(at[:-1].tolist(), at[1:].tolist()):
+        yield np.unique(hashes[begin:end][complete[begin:end]])
+
+
+def _read_lines(min_words: int):
+    """Per document the hashes, word counts and places of its lines with words, and its runs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for lines, lengths in zip(batch["lines"].to_pylist(), batch["lengths"].to_pylist()):
-                found.append(list({hash(tuple(lines[a:b])) for a, b in _run_spans(lengths or (), min_words)}))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))],
-                                             ["doc_id", "runs"])
+            found: dict[str, list[np.ndarray]] = {"lines": [], "lengths": [], "places": [], "runs": []}
+            for data, starts in byte_chunks(batch["text"]):
+                if not len(data):
+                    for lists in found.values():
+                        lists += [np.empty(0, np.int64)] * (len(starts) - 1)
+                    continue
+                begin = line_starts(data, starts)
+                lengths = _word_counts(data, begin)
+                text_lines = np.searchsorted(begin, starts)
+                places = np.arange(len(begin)) - text_lines[np.searchsorted(starts, begin, side="right") - 1]
+                lines = span_hashes(data, *_spans(data, b" \t\r\n", begin, np.append(begin[1:], len(data))))
+                kept = np.flatnonzero(lengths)
+                at = np.searchsorted(kept, text_lines)
+                for name, values in (("lines", lines.view(np.int64)), ("lengths", lengths), ("places", places)):
+                    found[name] += np.split(values[kept], at[1:-1])
+                found["runs"] += [r.view(np.int64) for r in _run_hashes(lines[kept], lengths[kept], at, min_words)]
+            kinds = {"lines": pa.int64(), "lengths": pa.int32(), "places": pa.int32(), "runs": pa.int64()}
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *(pa.array(found[name], pa.list_(kind)) for name, kind in kinds.items())],
+                ["doc_id", *kinds])
     return run
 
 
+def _line_table(documents: DataFrame, min_words: int) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+        _read_lines(min_words), "doc_id long, lines array<long>, lengths array<int>, places array<int>, runs array<long>")
+
+
 def line_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``repeated``: the lines that repeat a passage of an earlier document.
 
@@ -181,16 +257,14 @@ def line_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     repeats; rows that share an id count as one document. An empty table gives
     no rows.
     """
-    lines = stage_table(_line_table(documents), "lines")
-    runs = lines.where("doc_id IS NOT NULL").mapInArrow(_runs(min_words), "doc_id long, runs array<long>").select(
-        "doc_id", F.explode("runs").alias("run"))
-    runs = stage_table(runs, "runs")
+    lines = stage_table(_line_table(documents, min_words), "lines")
+    runs = lines.where("doc_id IS NOT NULL").select("doc_id", F.explode("runs").alias("run"))
     firsts = stage_table(runs.groupBy("run").agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last"))
                          .where("earlier_id < last").drop("last"), "first-runs")
     pairs = stage_table(runs.join(firsts.hint("merge"), "run").where("earlier_id < doc_id")
                         .select("doc_id", "earlier_id").distinct(), "pairs")
     earlier = lines.select(F.col("doc_id").alias("earlier_id"), F.col("lines").alias("earlier_lines"))
-    aligned = (pairs.hint("merge").join(lines, "doc_id").join(earlier.hint("merge"), "earlier_id")
+    aligned = (pairs.hint("merge").join(lines.drop("runs"), "doc_id").join(earlier.hint("merge"), "earlier_id")
                .select("doc_id", "lines", "lengths", "places", "earlier_lines")
                .mapInArrow(_align(min_words), "doc_id long, repeated array<int>"))
     return (aligned.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("repeated"))).alias("repeated"))

@@ -76,6 +76,14 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, fold: bool = True) -> tupl
     return mix64((sums[last] - sums[first]) * inverses[first]), np.searchsorted(first, starts)
 
 
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of a byte buffer from ``first`` up to ``last``, every byte counting."""
+    powers, inverses = _powers(max(CHUNK_BYTES, 1 << len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(mix64(np.arange(1, 257, dtype=np.uint64))[data] * powers[:len(data)], out=sums[1:])
+    return mix64((sums[last] - sums[first]) * inverses[first])
+
+
 def _chunk_sets(words: np.ndarray, at: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text, given all texts' word hashes."""
     padded = np.concatenate([words, np.zeros(width - 1, np.uint64)])

@@ -181,3 +181,26 @@ def test_empty_tables_give_empty_results(spark):
     assert quality_rules.judged_documents(empty).count() == 0 and quality_rules.kept_documents(empty).count() == 0
     assert mixing.mixed_documents(empty, (1,)).count() == 0
     assert line_dedup.without_repeats(empty).count() == 0
+
+
+def test_passages_shared_with_any_earlier_document_are_removed(spark):
+    rng = random.Random(4)
+    pool = [" ".join(f"{chr(97 + i)}{k}" for k in range(5)) for i in range(26)]
+    texts = [[rng.choice(pool) for _ in range(rng.randrange(3, 14))] for _ in range(40)]
+    texts += [texts[3][2:] + texts[4], texts[5][::-1] + texts[6]]
+    rows = [(i, "\n".join(lines), None) for i, lines in enumerate(texts)]
+    found = {r["doc_id"]: set(r["repeated"]) for r in line_dedup.line_repeats(frame(spark, rows), 15).collect()}
+    for i, lines in enumerate(texts):
+        earlier = [texts[j][k:k + 3] for j in range(i) for k in range(len(texts[j]) - 2)]
+        shared = {k + n for k in range(len(lines) - 2) if lines[k:k + 3] in earlier for n in range(3)}
+        assert shared <= found.get(i, set())
+        assert all(any(lines[k] in texts[j] for j in range(i)) for k in found.get(i, ()))
+
+
+def test_lines_are_cut_like_the_pattern_cuts_them():
+    texts = ["a. b\n\n c", "", " x", "。好。a！b？ c… d.\te", ". y", "end.", " z\n", "\x0bq\x0c\r\n r", "One! Two? 3.5 %"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    starts = np.concatenate([[0], np.cumsum([len(t.encode()) for t in texts])])
+    pieces = np.split(data, line_dedup.line_starts(data, starts)[1:])
+    assert [p.tobytes().decode() for p in pieces] == [
+        p for text in texts for p in re.split(line_dedup.LINE_END, text) if p]
