@@ -3,6 +3,7 @@ vector duplicates. All texts, pages and chat turns are made up for the tests."""
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -173,3 +174,38 @@ def test_audit_counts_vectors_not_links(spark):
     assert (recall, part) == (0, 1) and {tuple(sorted(r[:2])) for r in missed[0].collect()} == {
         (i, i + 1) for i in range(0, 60, 2)}
     assert vector_dedup.projection_sets(1_000_000, 0.93) > 2 * vector_dedup.projection_sets(10_000, 0.93)
+
+
+LONG = "A long sentence, with commas, that fills the article and says what happened. " * 5
+
+
+@pytest.mark.parametrize("page, expected", [
+    # Wrappers that carry words of page furniture, or are a form, around the article.
+    ("<body class='no-sidebar'><div class='content has-sidebar'><article><h1>Title</h1><p>{0}</p></article></div>"
+     "<div class='sidebar'><p>{0}</p></div>", "Title\n{0}"),
+    ("<form id='page'><div class='widget-area'><main><p>{0}</p></main></div><div class='login'>Log in here</div></form>", "{0}"),
+    ("<form><h1>Title</h1><div class='text'><p>{0}</p></div><ul class='menu'><li>Home</li></ul></form>", "Title\n{0}"),
+    # The article's own header and a paragraph whose class only sounds like furniture.
+    ("<article><header class='entry-header'><h1>Title</h1></header><p class='share-price'>Shares rose.</p><p>{0}</p>"
+     "<div class='share-buttons'>Share this</div><div class='comments'><p>{0}</p></div></article>", "Title\nShares rose.\n{0}"),
+    # Without an article element, short lines beside the text stay; longer comments do not win.
+    ("<h1>Title</h1><div class='text'><p>{0}</p></div><p>Last line.</p><div id='comments'><p>{0}{0}{0}</p></div>",
+     "Title\n{0}\nLast line."),
+    # Related posts in articles of their own.
+    ("<main><div class='has-sidebar'><article><p>{0}</p></article></div><div class='related'><article><p>Another story, "
+     "told in short.</p></article></div></main>", "{0}"),
+])
+def test_furniture_is_judged_by_what_it_holds(page, expected):
+    assert html_text.main_text(page.format(LONG)) == "\n".join(
+        line.strip() for line in expected.format(LONG.strip()).split("\n"))
+
+
+@pytest.mark.parametrize("page", ["<p " * 350_000, "<div>text, more " * 60_000, "<div>" * 60_000 + "</b></section>" * 30_000 + "x",
+                                  "<script " * 120_000, '<p a="' * 170_000])
+def test_broken_pages_take_time_in_proportion_to_their_size(page):
+    start = time.perf_counter()
+    html_text.main_text(page[:len(page) // 8])
+    small = time.perf_counter() - start
+    start = time.perf_counter()
+    html_text.main_text(page)
+    assert time.perf_counter() - start < 30 * small + 1
