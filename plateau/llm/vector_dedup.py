@@ -16,10 +16,11 @@ compared in blocks.
 
 A pair without other neighbours is found by the projections alone, so their
 number follows the rows per label. Recall is audited on vectors compared with
-all others, until enough of them have few duplicates: members of large groups
-are easily found and say nothing about small ones. While recall is too low, more
-projections and rounds follow. No vector is audited twice and duplicates that an
-audit finds are kept, so the search ends at the latest when all pairs are compared.
+all others, until enough of them have few duplicates (members of large groups are easily
+found and say nothing about small ones) or a fixed number of passes is made: where
+duplicates are that rare, the number of projections vouches for them. While recall
+is too low, more projections and rounds follow. No vector is audited twice and
+duplicates that an audit finds are kept.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ PAIR_RECALL = 0.999
 AUDITED = 4096
 AUDITED_SMALL = 200
 AUDIT_BLOCK = 1024
+AUDIT_PASSES = 4
 LEAST_RECALL = 0.99
 GROUP_BLOCK = 1024
 _LINKS = "a long, b long, cosine double"
@@ -292,13 +294,14 @@ def audited_recall(units: DataFrame, groups: DataFrame, threshold: float, parts:
 
     The vectors are dealt into ``parts``, which are compared with all vectors
     one after the other from ``part`` on, until ``AUDITED_SMALL`` vectors with
-    at most ``NEIGHBOURS`` duplicates were met. Returned are the lower of the
+    at most ``NEIGHBOURS`` duplicates were met, in ``AUDIT_PASSES`` passes at most. Returned are the lower of the
     shares among those and among all, the next part, and the links between groups.
     """
     members = stage_table(units.join(groups, "vec_id", "left").select(
         "vec_id", "label", "unit", F.coalesce("component", "vec_id").alias("component")), "audited")
     missed, total, small = [], np.zeros(2), np.zeros(2)
-    while part < parts and small[0] < AUDITED_SMALL:
+    last = min(parts, part + AUDIT_PASSES)
+    while part < last and small[0] < AUDITED_SMALL:
         sample = members.where(F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == part).toArrow()
         part += 1
         if not sample.num_rows:

@@ -209,3 +209,13 @@ def test_broken_pages_take_time_in_proportion_to_their_size(page):
     start = time.perf_counter()
     html_text.main_text(page)
     assert time.perf_counter() - start < 30 * small + 1
+
+
+def test_audit_of_a_table_without_duplicates_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "AUDITED", 32)
+    vectors = np.random.default_rng(3).normal(size=(600, 24))
+    units = vector_dedup.merged_copies(vector_dedup.unit_vectors(spark.createDataFrame(
+        [(i, 1, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, label int, embedding array<double>")))
+    groups = spark.createDataFrame([], "vec_id long, component long")
+    recall, part, missed = vector_dedup.audited_recall(units, groups, 0.93, 19)
+    assert (recall, part, len(missed)) == (1.0, vector_dedup.AUDIT_PASSES, vector_dedup.AUDIT_PASSES)
