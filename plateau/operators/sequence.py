@@ -24,10 +24,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateau.session import stage_table
+from plateau.sources.lookups import checked_broadcast
 
 _BLOCK = "_scan_block"
 
@@ -166,3 +167,22 @@ def running_totals_before(df: DataFrame, group_cols: Sequence[str], order_col: s
     return joined.withColumns({
         f"before_{v}": F.col(f"_o_{v}") + F.col(f"_w_{v}") for v in value_cols
     }).drop("_range", *[f"_{p}_{v}" for p in ("o", "w") for v in value_cols])
+
+
+def ranked(df: DataFrame, order: Sequence[Column], group: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``: the row's place from 1 without gaps in ``order``, within ``group`` if given.
+
+    Rows are sorted into ranges over all tasks, so neither the whole table nor a
+    large group has to fit into one. Each range counts its rows per group, and a
+    window over those counts, of about as many rows as there are ranges and
+    groups, tells where the range begins. ``order`` should leave no ties, and
+    group values must not be NULL.
+    """
+    keys = [*map(F.col, group), *order]
+    ranges = stage_table(df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()), "ranked-ranges")
+    counts = ranges.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    begins = counts.select(*group, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*group, "_range").orderBy(*order)
+    return (ranges.withColumn("_place", F.row_number().over(within)).join(checked_broadcast(begins), [*group, "_range"])
+            .withColumn("position", F.col("_before") + F.col("_place")).drop("_range", "_before", "_place"))

@@ -186,11 +186,11 @@ def holdout_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_year_features(spark: SparkSession, source_dir: str,
-                         spec: StudySpec = DEFAULT) -> DataFrame:
-    """Lifter-years of the latest year (outcome unknown) with the model features."""
+                         spec: StudySpec = DEFAULT, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Lifter-years of the latest year (outcome unknown) with the model features and ``extra`` columns."""
     s = study(spark, source_dir, spec)
     latest = s.panel.agg(F.max("year")).scalar()
-    return s.panel.where(F.col("year") == latest).select("lifter_name", "year", *MODEL_FEATURES)
+    return s.panel.where(F.col("year") == latest).select("lifter_name", "year", *MODEL_FEATURES, *extra)
 
 
 def score_latest_year_lifters(spark: SparkSession, source_dir: str) -> DataFrame:
