@@ -6,10 +6,11 @@ six model features plus the year. Each candidate is fitted on every fold of
 are ranked by their unweighted mean over folds, and the best is refitted on
 all tuning rows and saved.
 
-The search is long: the coarse grid is 108 candidates and the fine grid 243,
-each fitted once per fold. MLlib's boosted trees have no L2 leaf penalty, so
-the ``l2_penalty`` setting is reported but does not change a fit, and
-candidates differing only in it share one fit.
+The search is long: the coarse grid has 108 candidates and the fine grid 243.
+Candidates that differ only in the number of rounds share one fit per fold, since
+the first trees of a long fit are those of a short one. MLlib's boosted trees have
+no L2 leaf penalty, so ``l2_penalty`` is reported but does not change a fit, and
+candidates differing only in it score the same. This leaves 18 and 27 fits per fold.
 """
 
 from __future__ import annotations
