@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plateau.functions import normalize_text, parse_strict_date
 from plateau.sources.lookups import checked_broadcast
-from plateau.spec import DEDUP_KEY, DEFAULT, HISTORY_COLUMNS, StudySpec
+from plateau.spec import BEST_OF_THREE, DEDUP_KEY, DEFAULT, HISTORY_COLUMNS, StudySpec
 
 NORMALISED_TEXT = ("lifter_name", "meet_name", "federation", "equipment")
 
@@ -40,8 +40,8 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
             .drop("parsed_date"))
 
 
-def history_candidates(raw: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
-    """Rows that pass the history rules before deduplication.
+def history_candidates(raw: DataFrame, spec: StudySpec = DEFAULT, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows that pass the history rules before deduplication, with the ``extra`` columns of ``raw``.
 
     A name and a real date are required; names, meet titles, federations and
     equipment are normalised; raw equipment, a present class and a sanction
@@ -57,7 +57,7 @@ def history_candidates(raw: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
         & ~F.col("sanctioned").eqNullSafe(spec.unsanctioned))
     return (kept.withColumn("meet_date", F.col("parsed_date"))
             .withColumn("year", F.year("meet_date"))
-            .select(*HISTORY_COLUMNS))
+            .select(*HISTORY_COLUMNS, *extra))
 
 
 def dedup_lowest_id(candidates: DataFrame, key=DEDUP_KEY) -> DataFrame:
@@ -129,3 +129,27 @@ def clean_entries(history: DataFrame, rules: DataFrame, spec: StudySpec = DEFAUL
     domain = binary.select("weight_class_kg").distinct()
     mixed = fp.where(F.col("sex") == "Mx").join(F.broadcast(domain), "weight_class_kg", "left_semi")
     return binary.unionByName(mixed.select(*binary.columns))
+
+
+# Totals that differ from the sum of the lifts by no more than this are rounding.
+TOTAL_TOLERANCE_KG = 0.5
+
+
+def corrected_totals(cleaned: DataFrame) -> DataFrame:
+    """Add ``total_is_wrong``, ``corrected_total_kg`` and ``corrected_goodlift``.
+
+    The true total is the sum of the best lifts, or NULL after a failed lift (0
+    or less). With a lift unrecorded and none failed it is unknown, and the
+    entry is left alone. Points follow the total in proportion.
+    """
+    lifts = [F.col(c) for c in BEST_OF_THREE.values()]
+    total, points = F.col("total_kg"), F.col("goodlift")
+    failed = F.coalesce(F.least(*lifts) <= 0, F.lit(False))
+    true_total = F.when(~failed, sum(lifts[1:], lifts[0]))
+    differs = F.coalesce(F.abs(total - true_total) > TOTAL_TOLERANCE_KG, total.isNull() != true_total.isNull())
+    wrong = (failed | true_total.isNotNull()) & differs
+    scaled = (F.when(true_total.isNull(), None).when(total.isNull() | (total == 0), points)
+              .otherwise(points * true_total / total))
+    return cleaned.withColumns({"total_is_wrong": wrong,
+                                "corrected_total_kg": F.when(wrong, true_total).otherwise(total),
+                                "corrected_goodlift": F.when(wrong, scaled).otherwise(points)})

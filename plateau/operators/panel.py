@@ -136,6 +136,21 @@ def federation_share(events: DataFrame) -> DataFrame:
     return primary.join(checked_broadcast(share), ["year", "primary_federation"], "left")
 
 
+def federation_moves(cleaned: DataFrame) -> DataFrame:
+    """How many of each year's and federation's lifters have which federation the next year.
+
+    ``next_federation`` is NULL for those without an entry in the next year; the
+    latest year is left out. ``share`` is taken of the year's lifters of the federation.
+    """
+    primary = stage_table(_primary_federation(cleaned), "primary-federations")
+    years = Window.partitionBy(ENTITY).orderBy("year")
+    next_federation = F.when(F.lead("year").over(years) == F.col("year") + 1, F.lead("primary_federation").over(years))
+    moves = (primary.withColumn("next_federation", next_federation).where(F.col("year") < latest_year(primary))
+             .groupBy("year", F.col("primary_federation").alias("federation"), "next_federation")
+             .agg(F.count(F.lit(1)).alias("lifters")))
+    return moves.withColumn("share", F.col("lifters") / F.sum("lifters").over(Window.partitionBy("year", "federation")))
+
+
 def with_activity_columns(yearly: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
     """Add what follows from a lifter's active years, counts of meets and last meet.
 
@@ -329,3 +344,24 @@ def personal_best_pace(events: DataFrame, spec: StudySpec = DEFAULT) -> DataFram
         "entry_id", ENTITY, "meet_date", "total_kg",
         (F.col("pos") - F.col("prior_max_pb_pos")).cast("int").alias("meets_since_previous_pb"),
         F.datediff("meet_date", "prior_max_pb_date").alias("days_since_previous_pb"))
+
+
+PACE_COLUMNS = ("personal_bests", "median_days_between_bests", "median_meets_between_bests")
+
+
+def pace_so_far(pace: DataFrame, last_year: int) -> DataFrame:
+    """Per lifter and year up to ``last_year``: the personal bests so far and the exact
+    median days and meets between them, from :func:`personal_best_pace`.
+
+    Equal gaps of a year are counted first, and the medians are taken over those
+    counts. A lifter's gaps in meets add up to at most its meets, so even a
+    placeholder name with a billion meets has few different ones.
+    """
+    counts = pace.groupBy(ENTITY, F.year("meet_date").alias("_year"), "meets_since_previous_pb",
+                          "days_since_previous_pb").agg(F.count(F.lit(1)).alias("_n"))
+    so_far = counts.where(F.col("_year") <= last_year).withColumn(
+        "year", F.explode(F.sequence("_year", F.lit(last_year))))
+    return so_far.groupBy(ENTITY, "year").agg(
+        F.sum("_n").cast("int").alias("personal_bests"),
+        F.percentile("days_since_previous_pb", 0.5, F.col("_n")).alias("median_days_between_bests"),
+        F.percentile("meets_since_previous_pb", 0.5, F.col("_n")).alias("median_meets_between_bests"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plateau.operators import audits, cleaning
 from plateau.session import drop_staged, output_dir, stage_table
@@ -168,3 +169,17 @@ def clean_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole cleaning job; returns the cleaned table it wrote."""
     paths = run_cleaning_job(spark, source_dir, output_dir(spark, "clean_entries", source_dir))
     return spark.read.parquet(paths["cleaned"]).select(*HISTORY_COLUMNS)
+
+
+def total_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correct totals that contradict the lifts; returns the entries that were wrong.
+
+    All cleaned entries are written with the right total and points. One
+    misplaced decimal point would otherwise block every later personal best.
+    """
+    checked = stage_table(cleaning.corrected_totals(load_cleaned(spark, source_dir)), "checked-totals")
+    path = os.path.join(output_dir(spark, "total_repair", source_dir), "cleaned_entries")
+    (checked.withColumns({"total_kg": F.col("corrected_total_kg"), "goodlift": F.col("corrected_goodlift")})
+     .select(*HISTORY_COLUMNS).write.parquet(path))
+    return checked.where("total_is_wrong").select(
+        "entry_id", "lifter_name", "year", "total_kg", "corrected_total_kg", "goodlift", "corrected_goodlift")

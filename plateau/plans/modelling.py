@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import plateau
 from plateau.operators import model as models
 from plateau.operators import selection
-from plateau.operators.panel import PANEL_COLUMNS
+from plateau.operators.panel import PACE_COLUMNS, PANEL_COLUMNS, pace_so_far, personal_best_pace
 from plateau.plans.panel import study
 from plateau.plans.profiling import imputed_panel
 from plateau.session import job_dir, new_run, output_dir, publish_run, published_run, source_signature
@@ -328,3 +328,27 @@ def feature_selection_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole selection job; returns the feature-count curve with the chosen row."""
     paths = selection_outputs(spark, source_dir, rerun=True)
     return spark.read.parquet(paths["feature_curve"])
+
+
+def run_pace_job(spark: SparkSession, source_dir: str, out_dir: str, spec: StudySpec = DEFAULT) -> dict[str, str]:
+    """Write the labelled panel with the pace of personal bests, and how much the
+    pace columns matter beside the other candidates of the churn model."""
+    s = study(spark, source_dir, spec)
+    pace = pace_so_far(personal_best_pace(s.events, spec), spec.last_year)
+    paths = {name: os.path.join(out_dir, name) for name in ("panel", "importance")}
+    (s.labelled.select(*PANEL_COLUMNS).join(pace, ["lifter_name", "year"], "left")
+     .write.partitionBy("year").parquet(paths["panel"]))
+    candidates = imputed_panel(spark.read.parquet(paths["panel"]), spec, PACE_COLUMNS)
+    features = [*absolute_candidates(), *PACE_COLUMNS]
+    train = candidates.where(F.col("year") <= spec.train_end)
+    valid = candidates.where(F.col("year") == spec.validation_year)
+    selection.permutation_importance(models.fit_classifier(train, features), valid, features).write.parquet(
+        paths["importance"])
+    return paths
+
+
+def pace_features_in_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each lifter has set personal bests so far, added to the churn panel
+    and tried as candidates for the churn model."""
+    paths = run_pace_job(spark, source_dir, output_dir(spark, "pace_features_in_panel", source_dir))
+    return spark.read.parquet(paths["panel"]).select("lifter_name", "year", *PACE_COLUMNS, "churns")

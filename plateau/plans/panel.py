@@ -248,3 +248,8 @@ def build_churn_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def personal_best_pace(spark: SparkSession, source_dir: str) -> DataFrame:
     """Meets and days between a lifter's successive personal bests."""
     return panel.personal_best_pace(study(spark, source_dir).events)
+
+
+def federation_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each federation's lifters stay, join another federation or quit the next year."""
+    return panel.federation_moves(study(spark, source_dir).cleaned)

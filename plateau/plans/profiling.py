@@ -100,9 +100,9 @@ def approx_distinct_lifters_per_year(spark: SparkSession, source_dir: str) -> Da
         F.approx_count_distinct("lifter_name", 0.01).alias("approx_lifters"))
 
 
-def imputed_panel(labelled: DataFrame, spec: StudySpec = DEFAULT) -> DataFrame:
-    """The labelled panel with age filled by the training median and ``age_missing``."""
-    return impute.impute_with_median(labelled.select(*PANEL_COLUMNS), "age",
+def imputed_panel(labelled: DataFrame, spec: StudySpec = DEFAULT, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The labelled panel, with ``extra`` columns, age filled by the training median and ``age_missing``."""
+    return impute.impute_with_median(labelled.select(*PANEL_COLUMNS, *extra), "age",
                                      training_rows(labelled, spec), flag="age_missing")
 
 
