@@ -125,6 +125,32 @@ def test_mix_meets_targets_and_repeats(spark):
     assert abs(sum(len(r["text"].split()) for r in whole) - 1.5 * words) <= 4 * mixing.BLOCK_WORDS
 
 
+def test_mix_of_small_sources_and_shared_ids(spark):
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(20)), f"s{i}") for i in range(60)]
+    taken = mixing.mixed_blocks(frame(spark, rows), (1,))[0].groupBy("source_no").agg({"n_words": "sum"}).collect()
+    assert len(taken) == 60 and all(abs(n - 30) <= 1 for _, n in taken)
+    # Rows of one id, without an id, and equal rows each count for themselves.
+    rows = [(i % 3 or None, f"t{i // 2} " * (i // 2 + 5), "a") for i in range(80)]
+    parts = Counter()
+    for r in mixing.mixed_documents(frame(spark, rows), (1,)).collect():
+        parts[r["doc_id"], r["text"].split()[0]] += len(r["text"].split())
+    sizes = Counter()
+    for doc_id, text, _ in rows:
+        sizes[doc_id, text.split()[0]] += len(text.split())
+    assert all(n <= 2 * sizes[key] for key, n in parts.items())
+    assert abs(sum(parts.values()) - 1.5 * sum(sizes.values())) <= sum(sizes.values()) / mixing.MIN_BLOCKS
+
+
+def test_shards_share_out_the_quotas():
+    quotas = np.array([1000, 3, 0, 457])
+    before = np.zeros_like(quotas)
+    for shard in range(23):
+        found, counts = mixing.shard_counts(quotas, shard, 64, 5)
+        assert (found == before).all() and counts.sum() == min(64, 1460 - before.sum())
+        before = before + counts
+    assert (before == quotas).all()
+
+
 def test_targets_and_permutations():
     assert mixing.targets([10, 10, 100], [3, 1, 2], 60) == pytest.approx([20, 40 / 3, 80 / 3])
     for size in (1, 2, 3, 17, 64, 1000):
