@@ -136,3 +136,19 @@ def test_expanding_folds_skip_excluded_validation_years(spark):
     got = [(r["validation_year"], r["train_first_year"], r["train_last_year"], r["train_rows"])
            for r in folds.collect()]
     assert got == [(2019, 2018, 2018, 1), (2021, 2018, 2020, 4)]
+
+
+def test_totals_follow_the_lifts(spark):
+    lifts = ("best3_squat_kg", "best3_bench_kg", "best3_deadlift_kg")
+    # Made-up entries: (lifts, total, points) and the total and points they should have.
+    cases = [((100.0, 60.0, 120.0), 28.0, 5.0, 280.0, 50.0), ((100.0, 60.0, 120.0), 280.4, 50.0, 280.4, 50.0),
+             ((100.0, -60.0, 120.0), 220.0, 40.0, None, None), ((100.0, None, 120.0), 9.0, 1.0, 9.0, 1.0),
+             ((0.0, None, 120.0), 9.0, 1.0, None, None), ((100.0, 60.0, 120.0), None, 50.0, 280.0, 50.0),
+             ((100.0, 60.0, 120.0), 0.0, None, 280.0, None), ((100.0, -60.0, None), None, None, None, None)]
+    rows = [raw_row(i, total_kg=total, goodlift=points, **dict(zip(lifts, best)))
+            for i, (best, total, points, _, _) in enumerate(cases)]
+    found = cleaning.corrected_totals(history_frame(spark, rows)).orderBy("entry_id")
+    assert [(r["corrected_total_kg"], r["corrected_goodlift"]) for r in found.collect()] == [c[3:] for c in cases]
+    assert [r["total_is_wrong"] for r in found.collect()] == [i in (0, 2, 4, 5, 6) for i in range(len(cases))]
+    repaired = found.withColumns({"total_kg": F.col("corrected_total_kg"), "goodlift": F.col("corrected_goodlift")})
+    assert cleaning.corrected_totals(repaired).where("total_is_wrong").isEmpty()
