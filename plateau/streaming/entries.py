@@ -77,7 +77,8 @@ class EntryBatchWriter:
         (cleaning.quarantined_rows(raw).write.mode("overwrite")
          .parquet(os.path.join(self.path("quarantine"), folder)))
 
-        fresh = cleaning.dedup_lowest_id(cleaning.history_candidates(raw, self.spec))
+        candidates = cleaning.history_candidates(raw, self.spec)
+        fresh = cleaning.dedup_lowest_id(candidates)
         earlier = _earlier(spark, self.path("history"), batch_id, _HISTORY_SCHEMA)
         if earlier is not None:
             years = [r[0] for r in fresh.select("year").distinct().collect()]
@@ -85,7 +86,9 @@ class EntryBatchWriter:
             cond = [fresh[k].eqNullSafe(seen[k]) for k in DEDUP_KEY]
             fresh = fresh.join(seen, cond, "left_anti")
         accepted_path = os.path.join(self.path("history"), folder)
-        fresh.write.mode("overwrite").partitionBy("year").parquet(accepted_path)
+        # Rows of one year meet in few tasks, so that a batch leaves few files for later ones to list.
+        (fresh.hint("rebalance", "year").write.mode("overwrite").partitionBy("year")
+         .parquet(accepted_path))
         accepted = _stored(spark, accepted_path, _HISTORY_SCHEMA).drop("batch")
 
         full_power = accepted.where(F.col("event_type") == self.spec.full_power_event)
@@ -102,19 +105,22 @@ class EntryBatchWriter:
 
 
 def start_entry_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                       files_per_batch: int = 1, available_now: bool = True,
+                       files_per_batch: int | None = None, available_now: bool = True,
                        recursive: bool = False, spec: StudySpec = DEFAULT) -> StreamingQuery:
     """Start the stream over export files landing in ``landing_dir``.
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch.
+    A micro-batch takes every file that is waiting, or the ``files_per_batch``
+    oldest. Each batch reads the keys of earlier ones, so many small batches
+    cost far more than a few large ones.
     Progress is kept in ``out_dir/_checkpoint``; restarting with the same
     folders resumes after the last committed batch. ``available_now`` runs
     until every landed file is processed, then stops.
     """
-    source = (spark.readStream.schema(MEET_ENTRIES_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .option("recursiveFileLookup", str(recursive).lower())
-              .parquet(landing_dir))
+    reader = (spark.readStream.schema(MEET_ENTRIES_SCHEMA)
+              .option("recursiveFileLookup", str(recursive).lower()))
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    source = reader.parquet(landing_dir)
     writer = (source.writeStream.foreachBatch(EntryBatchWriter(out_dir, spec))
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -61,3 +61,14 @@ def test_stream_goes_on_after_a_batch_without_accepted_rows(spark, empty_at):
         entries.start_entry_stream(spark, landing, out, recursive=True).awaitTermination()
     assert sorted(r["entry_id"] for r in entries.read_history(spark, out).collect()) == [1, 2]
     assert entries.read_participation(spark, out).agg(F.sum("entries")).first()[0] == 2
+
+
+def test_waiting_files_make_one_batch_with_one_file_a_year(spark):
+    base = tempfile.mkdtemp(prefix="plateau-stream-")
+    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+    for i in range(3):
+        _land(spark, landing, f"f{i}", [raw_row(10 * i + k, f"{i}-{k}", f"202{k % 2}-01-05") for k in range(10)])
+    entries.start_entry_stream(spark, landing, out, recursive=True).awaitTermination()
+    assert os.listdir(os.path.join(out, "history")) == ["batch=0"]
+    history = entries.read_history(spark, out)
+    assert history.count() == 30 and len(history.inputFiles()) == 2
