@@ -81,7 +81,7 @@ class EntryBatchWriter:
         fresh = cleaning.dedup_lowest_id(candidates)
         earlier = _earlier(spark, self.path("history"), batch_id, _HISTORY_SCHEMA)
         if earlier is not None:
-            years = [r[0] for r in fresh.select("year").distinct().collect()]
+            years = [r[0] for r in candidates.select("year").distinct().collect()]
             seen = earlier.where(F.col("year").isin(years)).select(*DEDUP_KEY)
             cond = [fresh[k].eqNullSafe(seen[k]) for k in DEDUP_KEY]
             fresh = fresh.join(seen, cond, "left_anti")
