@@ -12,6 +12,9 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Rows per written file. A file is read by one task, since quoted values may hold line breaks.
+ROWS_PER_FILE = 250_000
+
 
 def inferred_schema(text: DataFrame) -> T.StructType:
     """Types of text columns whose missing values are NULL: bigint when every
@@ -47,8 +50,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as headed CSV files (one folder). Texts keep
-    their outer white space; NULLs are empty fields."""
+    """Overwrite ``path`` with ``df`` as headed CSV files (one folder) of at most
+    ``ROWS_PER_FILE`` rows. Texts keep their outer white space; NULLs are empty fields."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("maxRecordsPerFile", ROWS_PER_FILE)
      .csv(path))

@@ -58,3 +58,12 @@ def test_types_found_without_a_schema(spark):
     back = csv.read_csv(spark, path)
     assert [t for _, t in back.dtypes] == ["bigint", "double", "string", "string"]
     assert sorted(map(tuple, back.collect()), key=str) == [(1, None, "x", None), (None, 2.5, "7", None)]
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    path = os.path.join(tempfile.mkdtemp(prefix="plateau-csv-"), "export")
+    csv.write_csv(spark.range(25).coalesce(1), path)
+    back = csv.read_csv(spark, path)
+    assert len(back.inputFiles()) == 3
+    assert sorted(r["id"] for r in back.collect()) == list(range(25))
