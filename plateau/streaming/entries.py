@@ -65,19 +65,21 @@ class EntryBatchWriter:
         return os.path.join(self.out_dir, table)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        raw = nan_to_null(batch, MEET_ENTRIES_SCHEMA).persist()
-        try:
-            self._write(raw, batch_id, spark)
-        finally:
-            raw.unpersist()
-
-    def _write(self, raw: DataFrame, batch_id: int, spark: SparkSession) -> None:
-        folder = f"batch={batch_id}"
+        spark, folder = batch.sparkSession, f"batch={batch_id}"
+        raw = nan_to_null(batch, MEET_ENTRIES_SCHEMA)
         (cleaning.quarantined_rows(raw).write.mode("overwrite")
          .parquet(os.path.join(self.path("quarantine"), folder)))
 
-        candidates = cleaning.history_candidates(raw, self.spec)
+        # Deduplication reads these rows several times; dates and names are parsed once.
+        candidates = cleaning.history_candidates(raw, self.spec).persist()
+        try:
+            accepted = self._append_history(candidates, batch_id, spark)
+        finally:
+            candidates.unpersist()
+        self._append_counts(accepted, batch_id, spark)
+
+    def _append_history(self, candidates: DataFrame, batch_id: int, spark: SparkSession) -> DataFrame:
+        """Write the candidates that no earlier row equals; return them as written."""
         fresh = cleaning.dedup_lowest_id(candidates)
         earlier = _earlier(spark, self.path("history"), batch_id, _HISTORY_SCHEMA)
         if earlier is not None:
@@ -85,12 +87,15 @@ class EntryBatchWriter:
             seen = earlier.where(F.col("year").isin(years)).select(*DEDUP_KEY)
             cond = [fresh[k].eqNullSafe(seen[k]) for k in DEDUP_KEY]
             fresh = fresh.join(seen, cond, "left_anti")
-        accepted_path = os.path.join(self.path("history"), folder)
+        accepted_path = os.path.join(self.path("history"), f"batch={batch_id}")
         # Rows of one year meet in few tasks, so that a batch leaves few files for later ones to list.
         (fresh.hint("rebalance", "year").write.mode("overwrite").partitionBy("year")
          .parquet(accepted_path))
-        accepted = _stored(spark, accepted_path, _HISTORY_SCHEMA).drop("batch")
+        return _stored(spark, accepted_path, _HISTORY_SCHEMA).drop("batch")
 
+    def _append_counts(self, accepted: DataFrame, batch_id: int, spark: SparkSession) -> None:
+        """Write what the accepted rows add to participation and activity."""
+        folder = f"batch={batch_id}"
         full_power = accepted.where(F.col("event_type") == self.spec.full_power_event)
         (full_power.groupBy("sex", "year").agg(F.count(F.lit(1)).alias("entries"))
          .write.mode("overwrite").parquet(os.path.join(self.path("participation"), folder)))

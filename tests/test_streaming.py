@@ -72,3 +72,18 @@ def test_waiting_files_make_one_batch_with_one_file_a_year(spark):
     assert os.listdir(os.path.join(out, "history")) == ["batch=0"]
     history = entries.read_history(spark, out)
     assert history.count() == 30 and len(history.inputFiles()) == 2
+
+
+def test_a_batch_keeps_only_its_history_candidates_in_memory(spark, monkeypatch):
+    """One of the two made-up rows has no readable date and is never a candidate."""
+    held, append = [], entries.EntryBatchWriter._append_history
+
+    def watched(writer, candidates, *rest):
+        held.append((candidates.storageLevel.useMemory, candidates.count()))
+        return append(writer, candidates, *rest)
+
+    monkeypatch.setattr(entries.EntryBatchWriter, "_append_history", watched)
+    out = tempfile.mkdtemp(prefix="plateau-stream-")
+    entries.EntryBatchWriter(out)(raw_frame(spark, [raw_row(1, "a", "2020-01-05"), raw_row(2, "b", "TBD")]), 0)
+    assert held == [(True, 1)]
+    assert [r["entry_id"] for r in entries.read_history(spark, out).collect()] == [1]
